@@ -64,15 +64,20 @@ def click_transitions(log: DataFrame) -> DataFrame:
 
 
 def url_rank(log: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-             max_iterations: int = 300, check_every: int = 5) -> DataFrame:
+             max_iterations: int = 400, check_every: int = 10) -> DataFrame:
     """Stationary PageRank of clicked URLs over the click-transition graph.
 
     A walker follows an out-edge with probability proportional to its
     weight, otherwise (or from a URL without out-edges) jumps to a uniformly
-    chosen URL.  Scores sum to 1.  Iterations are chained lazily in blocks of
-    ``check_every``; after each block the scores are checkpointed and the
-    loop stops once the L1 change over a block is below ``tolerance``.  The mass of URLs without out-edges is a scalar subquery
-    inside each step, so no step needs a driver round trip.
+    chosen URL.  Scores sum to 1.
+
+    Because walkers leave URLs without out-edges by the same uniform jump as
+    the teleport, the stationary vector is the solution of
+    ``x = (1 - d) / n + d * P x`` (``P`` holding only the real edges),
+    scaled to sum 1.  That iteration needs no global sum per step, so steps
+    are chained lazily, ``check_every`` at a time, as plain joins and
+    aggregations; after each block the scores are checkpointed and the loop
+    stops once the block changed them by less than ``tolerance`` (L1).
     """
     spark = log.sparkSession
     shared_dir(spark)
@@ -84,21 +89,18 @@ def url_rank(log: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     edges = click_transitions(log)
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out"))
     links = (edges.join(out_weight, "src")
-                  .select("src", "dst", (F.col("weight") / F.col("out")).alias("p"))
+                  .select("src", "dst", (F.lit(damping) * F.col("weight") / F.col("out")).alias("p"))
                   .checkpoint())
-    dangling_nodes = nodes.join(out_weight.select(F.col("src").alias("node")), "node",
-                                "left_anti").checkpoint()
+    jump = F.lit((1.0 - damping) / n)
 
     def step(scores: DataFrame) -> DataFrame:
-        dangling = scores.join(dangling_nodes, "node").agg(F.sum("score")).scalar()
         flow = (links.join(scores.withColumnRenamed("node", "src"), "src")
                      .groupBy(F.col("dst").alias("node"))
                      .agg(F.sum(F.col("p") * F.col("score")).alias("inflow")))
-        jump = F.lit((1.0 - damping) / n) + F.lit(damping / n) * F.coalesce(dangling, F.lit(0.0))
         return nodes.join(flow, "node", "left").select(
-            "node", (jump + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score"))
+            "node", (jump + F.coalesce("inflow", F.lit(0.0))).alias("score"))
 
-    scores = nodes.select("node", F.lit(1.0 / n).alias("score"))
+    scores = nodes.select("node", jump.alias("score"))
     done = 0
     while done < max_iterations:
         start = scores
@@ -110,4 +112,5 @@ def url_rank(log: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
                        .agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0])
         if delta is not None and delta < tolerance:
             break
-    return scores.select(F.col("node").alias("click_url"), "score")
+    total = scores.agg(F.sum("score")).scalar()
+    return scores.select(F.col("node").alias("click_url"), (F.col("score") / total).alias("score"))

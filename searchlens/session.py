@@ -55,11 +55,18 @@ def _context_checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for job output, from ``spark.checkpoint.dir``."""
+    """The shared folder for job output and checkpoints.
+
+    It is ``spark.checkpoint.dir`` when set (the usual cluster setting);
+    otherwise a ``searchlens-work`` folder inside the session's warehouse
+    folder, which clusters also keep on shared storage.  The Spark context's
+    checkpoint folder is pointed at it when it has none, so
+    ``DataFrame.checkpoint`` works.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder on shared storage")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        folder = f"{warehouse.rstrip('/')}/searchlens-work"
     if not _context_checkpoint_dir(spark):
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
