@@ -81,8 +81,13 @@ def url_rank(log: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     """
     spark = log.sparkSession
     shared_dir(spark)
+    # Links are hash-partitioned by source and scores by node, with the same
+    # number of partitions, so a step shuffles only once: to sum the flow
+    # into each destination.  Checkpoints keep that partitioning.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = (log.where(F.col("click_url").isNotNull() & F.col("query_time").isNotNull())
-                .select(F.col("click_url").alias("node")).distinct().checkpoint())
+                .select(F.col("click_url").alias("node")).distinct()
+                .repartition(parts, "node").checkpoint())
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("click_url"), F.lit(0.0).alias("score"))
@@ -90,7 +95,7 @@ def url_rank(log: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out"))
     links = (edges.join(out_weight, "src")
                   .select("src", "dst", (F.lit(damping) * F.col("weight") / F.col("out")).alias("p"))
-                  .checkpoint())
+                  .repartition(parts, "src").checkpoint())
     jump = F.lit((1.0 - damping) / n)
 
     def step(scores: DataFrame) -> DataFrame:
