@@ -50,13 +50,15 @@ def click_transitions(log: DataFrame) -> DataFrame:
     """Weighted edges between consecutive different URLs clicked by one user.
 
     Click rows with a time are ordered per user by time, URL and rank; each
-    step to a different URL adds 1 to the edge weight.
+    step to a different URL adds 1 to the edge weight.  Rows equal in user,
+    time and URL are consecutive in that order and never make a step, so
+    they are collapsed first (the rank then no longer matters).
     """
     rows = (log.where(F.col("click_url").isNotNull() & F.col("query_time").isNotNull())
-               .select("anon_id", "query_time", "click_url",
-                       F.coalesce(F.col("item_rank"), F.lit(-2147483648)).alias("_rank"))
-               .withColumn("_chunk", hour_index("query_time")))
-    rows = with_previous(rows, "anon_id", ["query_time", "click_url", "_rank"], ["click_url"])
+               .select("anon_id", "query_time", "click_url").distinct()
+               .withColumn("_chunk", hour_index("query_time"))
+               .checkpoint())
+    rows = with_previous(rows, "anon_id", ["query_time", "click_url"], ["click_url"])
     steps = rows.where(F.col("prev_click_url").isNotNull()
                        & (F.col("prev_click_url") != F.col("click_url")))
     return (steps.groupBy(F.col("prev_click_url").alias("src"), F.col("click_url").alias("dst"))

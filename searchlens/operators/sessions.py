@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlens.functions.text import hour_index
+from searchlens.session import shared_dir
 
 SESSION_GAP = "30 minutes"
 
@@ -30,7 +31,8 @@ def with_previous(df: DataFrame, user: str, order: list[str], values: list[str],
 
     Rows are ordered by ``order`` within each user.  ``chunk`` must be a
     column that never decreases along that order (the hour of the first
-    order column).  Order columns must be non-NULL.
+    order column).  Order columns must be non-NULL.  ``df`` is read twice
+    (rows and per-hour summary), so pass a checkpointed or cheap input.
     """
     in_chunk = Window.partitionBy(user, chunk).orderBy(*order)
     last = (df.groupBy(user, chunk)
@@ -45,28 +47,46 @@ def with_previous(df: DataFrame, user: str, order: list[str], values: list[str],
     return out.drop("_carry", "_first")
 
 
-def sessionize(log: DataFrame, user: str = "anon_id", time: str = "query_time",
-               gap_minutes: int = 30) -> DataFrame:
-    """Timed rows with ``session_start``: the time of the first row of their session.
+def assign_sessions(times: DataFrame, user: str = "anon_id", time: str = "query_time",
+                    gap_minutes: int = 30) -> DataFrame:
+    """Add ``session_start`` to a table with one row per ``(user, time)``.
 
-    Rows without a time belong to no session and are dropped.
+    A row starts a session when it is the user's first or follows the
+    previous time by more than the gap; every row takes the latest start at
+    or before it.  The input is checkpointed once, and so is the table of
+    start marks, because each is read twice (rows and per-hour summary).
     """
-    rows = (log.where(F.col(time).isNotNull())
-               .withColumn("_chunk", hour_index(time)))
+    shared_dir(times.sparkSession)
+    rows = times.withColumn("_chunk", hour_index(time)).checkpoint()
     rows = with_previous(rows, user, [time], [time])
-    starts = rows.withColumn("_start", F.when(
-        F.col(f"prev_{time}").isNull() | (F.col(f"prev_{time}") + _gap(gap_minutes) < F.col(time)),
-        F.col(time)))
-    # Latest session start at or before each row: first within its hour
-    # (peers with equal times included), then carried from earlier hours.
     in_chunk = Window.partitionBy(user, "_chunk").orderBy(time)
-    starts = starts.withColumn("_local", F.max("_start").over(in_chunk))
-    per_chunk = starts.groupBy(user, "_chunk").agg(F.max("_start").alias("_cs"))
+    marked = (rows.withColumn("_start", F.when(
+                  F.col(f"prev_{time}").isNull()
+                  | (F.col(f"prev_{time}") + _gap(gap_minutes) < F.col(time)), F.col(time)))
+                  .withColumn("_local", F.max("_start").over(in_chunk))
+                  .drop(f"prev_{time}")
+                  .checkpoint())
+    per_chunk = marked.groupBy(user, "_chunk").agg(F.max("_start").alias("_cs"))
     earlier = Window.partitionBy(user).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_chunk.select(user, "_chunk", F.max("_cs").over(earlier).alias("_carry"))
-    return (starts.join(carry, [user, "_chunk"], "left")
+    return (marked.join(carry, [user, "_chunk"], "left")
                   .withColumn("session_start", F.coalesce("_local", "_carry"))
-                  .drop("_chunk", "_start", "_local", "_carry", f"prev_{time}"))
+                  .drop("_chunk", "_start", "_local", "_carry"))
+
+
+def _per_time(log: DataFrame) -> DataFrame:
+    """One row per ``(anon_id, query_time)`` of timed rows, with what sessions count.
+
+    ``searches`` is the number of distinct queries at that time, a NULL
+    query counting as one more value.  Collapsing repeated rows and the
+    click rows of one search first shrinks every later shuffle.
+    """
+    return (log.where(F.col("query_time").isNotNull())
+               .groupBy("anon_id", "query_time")
+               .agg(F.count(F.lit(1)).alias("log_rows"),
+                    (F.count_distinct("query")
+                     + F.max(F.col("query").isNull().cast("int"))).alias("searches"),
+                    F.count("click_url").alias("clicks")))
 
 
 def user_sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
@@ -75,13 +95,12 @@ def user_sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     ``searches`` counts distinct ``(query, query_time)`` pairs, NULL queries
     equal to each other.
     """
-    return (sessionize(log, gap_minutes=gap_minutes)
+    return (assign_sessions(_per_time(log), gap_minutes=gap_minutes)
             .groupBy("anon_id", "session_start")
             .agg(F.max("query_time").alias("session_end"),
-                 F.count(F.lit(1)).alias("log_rows"),
-                 F.count_distinct(F.struct("query", "query_time")).alias("searches"),
-                 F.count("click_url").alias("clicks"))
-            .select("anon_id", "session_start", "session_end", "log_rows", "searches", "clicks"))
+                 F.sum("log_rows").cast("bigint").alias("log_rows"),
+                 F.sum("searches").cast("bigint").alias("searches"),
+                 F.sum("clicks").cast("bigint").alias("clicks")))
 
 
 def session_length_distribution(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
@@ -96,11 +115,15 @@ def query_reformulations(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
     Rows are ordered by time, then query; consecutive equal queries collapse,
     so a pair is counted wherever the query changes between two consecutive
-    rows no more than the session gap apart.
+    rows no more than the session gap apart.  Exact repeats of
+    ``(user, time, query)`` are consecutive in that order and collapse
+    anyway, so the rows are made distinct first.
     """
+    shared_dir(log.sparkSession)
     rows = (log.where(F.col("query").isNotNull() & F.col("query_time").isNotNull())
-               .select("anon_id", "query", "query_time")
-               .withColumn("_chunk", hour_index("query_time")))
+               .select("anon_id", "query", "query_time").distinct()
+               .withColumn("_chunk", hour_index("query_time"))
+               .checkpoint())
     rows = with_previous(rows, "anon_id", ["query_time", "query"], ["query_time", "query"])
     pairs = rows.where(F.col("prev_query_time").isNotNull()
                        & (F.col("prev_query_time") + _gap(gap_minutes) >= F.col("query_time"))
