@@ -65,6 +65,11 @@ def click_transitions(log: DataFrame) -> DataFrame:
                  .agg(F.count(F.lit(1)).cast("double").alias("weight")))
 
 
+# Steps join by hashing the smaller side per partition after a shuffle: no
+# broadcast job per step, and no size limit on the number of URLs.
+JOIN_HINT = "shuffle_hash"
+
+
 def url_rank(log: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
              max_iterations: int = 400, check_every: int = 10) -> DataFrame:
     """Stationary PageRank of clicked URLs over the click-transition graph.
@@ -101,10 +106,10 @@ def url_rank(log: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     jump = F.lit((1.0 - damping) / n)
 
     def step(scores: DataFrame) -> DataFrame:
-        flow = (links.join(scores.withColumnRenamed("node", "src"), "src")
+        flow = (links.join(scores.withColumnRenamed("node", "src").hint(JOIN_HINT), "src")
                      .groupBy(F.col("dst").alias("node"))
                      .agg(F.sum(F.col("p") * F.col("score")).alias("inflow")))
-        return nodes.join(flow, "node", "left").select(
+        return nodes.join(flow.hint(JOIN_HINT), "node", "left").select(
             "node", (jump + F.coalesce("inflow", F.lit(0.0))).alias("score"))
 
     scores = nodes.select("node", jump.alias("score"))
