@@ -24,6 +24,7 @@ from searchlens.sources.rawlog import line_issue, parse_log_lines
 from searchlens.sources.tables import LOG_COLUMNS, log_lines, search_log
 
 HISTORY_BATCH = "history"
+WRITERS_PER_FILE = 4
 
 _PARSED_CTE = r"""
 l AS (SELECT file_name, line_no, regexp_replace(line, '\r$', '') AS line FROM log_lines),
@@ -102,8 +103,10 @@ def append_delivery(lines: DataFrame, table: str) -> bool:
     if new_files.isEmpty():
         return False
     rows = parse_log_lines(new, keep=["file_name"]).withColumnRenamed("file_name", "batch")
+    # Spread each file over a few writer tasks, so a large file is not one task.
+    spread = F.pmod(F.xxhash64(*LOG_COLUMNS), F.lit(WRITERS_PER_FILE))
     (rows.select(*LOG_COLUMNS, "batch")
-         .repartition("batch")
+         .repartition("batch", spread)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(f"{table}/rows"))
     new_files.write.mode("append").parquet(f"{table}/loaded")

@@ -25,14 +25,29 @@ def read_log_text(spark: SparkSession, path: str) -> DataFrame:
 
     Line numbers are 1-based positions within each file.  Lines are split at
     ``\\n`` only, so a stray carriage return stays in the line and is removed
-    by :func:`parse_log_lines`.  Gzip files cannot be split, so each file is
-    read by one task; the rows are spread over the cluster by the next shuffle.
+    by :func:`parse_log_lines`.
+
+    A large plain-text file is read as several splits, and Spark does not
+    order splits by their place in the file, so each line is keyed by its
+    file, the byte offset of its split and its position inside the split.
+    Lines are numbered inside each split, and each split's first number comes
+    from a running total over the per-split line counts: a table with one row
+    per split.  No task ever holds a whole file.  (Gzip files cannot be split,
+    so each is one split anyway.)
     """
-    lines = (spark.read.option("lineSep", "\n").option("wholetext", "false").text(path)
-                  .select(F.input_file_name().alias("file_name"), F.col("value").alias("line"),
-                          F.monotonically_increasing_id().alias("_pos")))
-    per_file = Window.partitionBy("file_name").orderBy("_pos")
-    return (lines.withColumn("line_no", F.row_number().over(per_file).cast("bigint"))
+    lines = (spark.read.option("lineSep", "\n").text(path)
+                  .select(F.input_file_name().alias("file_name"),
+                          F.input_file_block_start().alias("_block"),
+                          F.monotonically_increasing_id().alias("_pos"),
+                          F.col("value").alias("line")))
+    in_block = Window.partitionBy("file_name", "_block").orderBy("_pos")
+    counts = lines.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = counts.select("file_name", "_block",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    return (lines.join(offsets, ["file_name", "_block"])
+                 .withColumn("line_no", (F.col("_offset") + F.row_number().over(in_block)).cast("bigint"))
                  .select("file_name", "line_no", "line"))
 
 

@@ -72,6 +72,9 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType | str,
             value = raw.try_cast(f.dataType.simpleString())
         columns.append(value.alias(f.name))
     if line_number:
-        order = Window.orderBy(F.monotonically_increasing_id())
+        # File order: by file, by byte offset of the split, then by position
+        # inside the split.  Meant for one bounded, ordered file (a top-k list).
+        order = Window.orderBy(F.input_file_name(), F.input_file_block_start(),
+                               F.monotonically_increasing_id())
         return lines.select(F.row_number().over(order).cast("int").alias(line_number), *columns)
     return lines.select(*columns)

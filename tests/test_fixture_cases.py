@@ -12,7 +12,7 @@ import pytest
 
 from searchlens.operators import coverage, index, keywords, lexicon, logs, sessions
 from searchlens.sources.keyed import merge_keyed
-from searchlens.sources.rawlog import parse_log_lines
+from searchlens.sources.rawlog import parse_log_lines, read_log_text
 from searchlens.sources.tables import LOG_COLUMNS, SEARCH_LOG_SCHEMA, clean_titles, stop_word_set
 from searchlens.sources.tsv import read_tsv, write_tsv
 
@@ -245,3 +245,20 @@ def test_reformulations_within_session(spark):
     log = spark.createDataFrame(data, SEARCH_LOG_SCHEMA)
     got = rows(sessions.query_reformulations(log), "from_query", "to_query", "times")
     assert got == [("a", "b", 1), ("c", "d", 1)]
+
+
+def test_read_log_text_numbers_lines_across_splits(spark, tmp_path):
+    # Made-up raw files: one large enough to be read as several splits.
+    big = [f"{i}\tq{i}\t2019-03-01 00:00:00" for i in range(20000)]
+    (tmp_path / "a.txt").write_text("\n".join(big) + "\n")
+    (tmp_path / "b.txt").write_text("AnonID\tQuery\n7\tx\t2019-03-01 00:00:00\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        got = read_log_text(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    by_file = {}
+    for r in got:
+        by_file.setdefault(r["file_name"].rsplit("/", 1)[-1], []).append((r["line_no"], r["line"]))
+    assert sorted(by_file["a.txt"]) == [(i + 1, line) for i, line in enumerate(big)]
+    assert sorted(by_file["b.txt"]) == [(1, "AnonID\tQuery"), (2, "7\tx\t2019-03-01 00:00:00")]
