@@ -184,6 +184,16 @@ def assign_ranges(words: DataFrame, boundaries: DataFrame, column: str = "keywor
         "range_id", F.size(F.filter(array, lambda b: b <= F.col(column))).cast("int"))
 
 
-def sorted_vocabulary(titles: DataFrame, stopwords: DataFrame, boundaries: DataFrame) -> DataFrame:
-    """The vocabulary with its ``range_id``, in total binary order."""
-    return assign_ranges(vocabulary(titles, stopwords), boundaries).orderBy("range_id", "keyword")
+def sorted_vocabulary(titles: DataFrame, stopwords: DataFrame,
+                      boundaries: DataFrame | None = None, ranges: int = 10) -> DataFrame:
+    """The vocabulary in total binary order.
+
+    With ``boundaries``, each word gets its ``range_id`` and the rows are
+    ordered by range, then word.  Without, Spark range-partitions the words
+    into ``ranges`` ordered partitions (sampling the boundaries itself) and
+    sorts each, so writing the result gives ``ranges`` files in total order.
+    """
+    words = vocabulary(titles, stopwords)
+    if boundaries is None:
+        return words.repartitionByRange(ranges, "keyword").sortWithinPartitions("keyword")
+    return assign_ranges(words, boundaries).orderBy("range_id", "keyword")

@@ -51,6 +51,24 @@ def read_log_text(spark: SparkSession, path: str) -> DataFrame:
                  .select("file_name", "line_no", "line"))
 
 
+def drop_header(lines: DataFrame, column: str = "line") -> DataFrame:
+    """Remove every header line (first tab field ``AnonID``), wherever it occurs.
+
+    Concatenated deliveries keep one header per file, so headers can appear
+    in the middle of the data.
+    """
+    return lines.where(~is_header(strip_carriage_return(column)))
+
+
+def read_search_log(spark: SparkSession, path: str) -> DataFrame:
+    """Read raw tab-separated log files (plain or gzip) as the typed search log.
+
+    Header and blank lines are dropped; unreadable fields become NULL and
+    the row stays.  Quotes are ordinary characters.
+    """
+    return parse_log_lines(read_log_text(spark, path))
+
+
 def parse_log_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed search rows from raw lines, dropping header and blank lines.
 

@@ -106,3 +106,18 @@ def stop_word_set(raw: DataFrame) -> DataFrame:
     capitals stays as it is and later matches only itself.
     """
     return raw.select("word").where(F.col("word") != "").distinct()
+
+
+def read_titles(spark: SparkSession, path: str) -> DataFrame:
+    """Read a title dump in text form: one title per line, repeats kept.
+
+    Text after a tab is ignored and empty titles are skipped.
+    """
+    raw = spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("title"))
+    return clean_titles(raw)
+
+
+def read_stopwords(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stop-word list in text form (one word per line) as a clean set."""
+    raw = spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("word"))
+    return stop_word_set(raw)

@@ -12,8 +12,15 @@ import pytest
 
 from searchlens.operators import coverage, index, keywords, lexicon, logs, sessions
 from searchlens.sources.keyed import merge_keyed
-from searchlens.sources.rawlog import parse_log_lines, read_log_text
-from searchlens.sources.tables import LOG_COLUMNS, SEARCH_LOG_SCHEMA, clean_titles, stop_word_set
+from searchlens.sources.rawlog import drop_header, parse_log_lines, read_log_text, read_search_log
+from searchlens.sources.tables import (
+    LOG_COLUMNS,
+    SEARCH_LOG_SCHEMA,
+    clean_titles,
+    read_stopwords,
+    read_titles,
+    stop_word_set,
+)
 from searchlens.sources.tsv import read_tsv, write_tsv
 
 # A made-up raw log: a header, two identical rows, a rank without URL,
@@ -262,3 +269,30 @@ def test_read_log_text_numbers_lines_across_splits(spark, tmp_path):
         by_file.setdefault(r["file_name"].rsplit("/", 1)[-1], []).append((r["line_no"], r["line"]))
     assert sorted(by_file["a.txt"]) == [(i + 1, line) for i, line in enumerate(big)]
     assert sorted(by_file["b.txt"]) == [(1, "AnonID\tQuery"), (2, "7\tx\t2019-03-01 00:00:00")]
+
+
+def test_text_readers(spark, tmp_path):
+    (tmp_path / "log").mkdir()
+    (tmp_path / "log" / "part.txt").write_text("\n".join(RAW_LOG) + "\n\n")
+    log = read_search_log(spark, str(tmp_path / "log"))
+    assert log.count() == 7 and log.columns == LOG_COLUMNS
+    (tmp_path / "titles.txt").write_text("\n".join(TITLES + ["", "X_y\textra"]) + "\n")
+    assert rows(read_titles(spark, str(tmp_path / "titles.txt")), "title") == sorted(
+        [(t,) for t in TITLES + ["X_y"]])
+    (tmp_path / "stops.txt").write_text("the\nof\nof\n\nAnd \n")
+    assert rows(read_stopwords(spark, str(tmp_path / "stops.txt")), "word") == [
+        ("And ",), ("of",), ("the",)]
+
+
+def test_drop_header_anywhere(spark):
+    lines = spark.createDataFrame([("AnonID\tQuery",), ("1\ta",), ("AnonID\tQuery\r",), ("2\tb",)],
+                                  "line string")
+    assert rows(drop_header(lines), "line") == [("1\ta",), ("2\tb",)]
+
+
+def test_vocabulary_in_total_order_without_boundaries(fixture_titles, fixture_stops):
+    ordered = lexicon.sorted_vocabulary(fixture_titles, fixture_stops, ranges=3)
+    parts = ordered.rdd.glom().collect()
+    flat = [r["keyword"] for part in parts for r in part]
+    assert flat == sorted(flat, key=lambda w: w.encode())
+    assert sorted(flat) == sorted(["(novel)", "1984", "bora", "den", "fox", "red", "élan"])
