@@ -61,6 +61,14 @@ w AS (SELECT unnest(list_filter(string_split(title, '_'), lambda x: x <> '')) AS
 """
 
 
+def initial_letter_histogram_sample_50(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-character histogram over a seeded sample of 50 titles, the smallest published size."""
+    return initial_letter_histogram_sample(spark, data_dir, n=50)
+
+
+INITIAL_LETTER_HISTOGRAM_SAMPLE_50_SQL = INITIAL_LETTER_HISTOGRAM_SAMPLE_SQL.replace("LIMIT 1000", "LIMIT 50")
+
+
 def range_split_points(spark: SparkSession, data_dir: str, ranges: int = 10, n: int = 50,
                        seed: int = 42) -> DataFrame:
     """Equal-depth boundaries from a seeded sample of titles, written for the sort job."""

@@ -33,6 +33,11 @@ def build_session(master: str | None = None, app_name: str = "searchlens",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # Streaming state (distinct users per URL, open sessions, hourly
+        # counts) can outgrow executor memory; RocksDB keeps it on local
+        # disk and checkpoints it incrementally.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

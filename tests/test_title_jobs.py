@@ -10,6 +10,7 @@ from searchlens.plans import index, titles
 CASES = [
     (titles.initial_letter_histogram, titles.INITIAL_LETTER_HISTOGRAM_SQL),
     (titles.initial_letter_histogram_sample, titles.INITIAL_LETTER_HISTOGRAM_SAMPLE_SQL),
+    (titles.initial_letter_histogram_sample_50, titles.INITIAL_LETTER_HISTOGRAM_SAMPLE_50_SQL),
     (titles.range_split_points, titles.RANGE_SPLIT_POINTS_SQL),
     (titles.range_split_points_all_titles, titles.RANGE_SPLIT_POINTS_ALL_TITLES_SQL),
     (titles.title_vocabulary, titles.TITLE_VOCABULARY_SQL),
