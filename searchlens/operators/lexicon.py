@@ -23,6 +23,7 @@ from searchlens.functions.text import (
 )
 from searchlens.operators.keywords import remove_stopwords
 from searchlens.operators.logs import share_of_total
+from searchlens.session import shared_dir
 
 LETTER_BUCKETS = 26
 
@@ -96,9 +97,13 @@ def word_positions(words: DataFrame, positions_of, column: str = "keyword",
     ``split_no, boundary``.
     """
     spark = words.sparkSession
+    shared_dir(spark)
+    # The word counts are read three times (total, prefix sums, positions),
+    # so they are checkpointed once rather than recomputed from the titles.
     counts = (words.groupBy(F.col(column).alias("keyword"))
                    .agg(F.count(F.lit(1)).alias("n"))
-                   .withColumn("prefix", F.substring("keyword", 1, prefix_length)))
+                   .withColumn("prefix", F.substring("keyword", 1, prefix_length))
+                   .checkpoint())
     total = counts.agg(F.sum("n")).first()[0] or 0
     wanted = positions_of(total)
     if not wanted:

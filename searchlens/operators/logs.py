@@ -212,15 +212,22 @@ def robot_users(log: DataFrame, max_per_hour: int = 60) -> DataFrame:
 
 
 def top_queries(log: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` most frequent normalised queries, with rows and distinct users."""
+    """The ``k`` most frequent normalised queries, with rows and distinct users.
+
+    Rows are counted for every query (partially aggregated), but distinct
+    users only for the ``k`` kept queries, found by a semi-join against the
+    bounded ranking.
+    """
     normal = (log.select("anon_id", normalised_query("query").alias("query"))
                  .where(F.col("query").isNotNull() & (F.col("query") != "")))
-    counts = normal.groupBy("query").agg(_rows().alias("searches"),
-                                         F.count_distinct("anon_id").alias("users"))
+    counts = normal.groupBy("query").agg(_rows().alias("searches"))
     top = counts.orderBy(F.col("searches").desc(), F.col("query")).limit(k)
+    users = (normal.join(top.select("query"), "query", "left_semi")
+                   .groupBy("query").agg(F.count_distinct("anon_id").alias("users")))
     order = Window.orderBy(F.col("searches").desc(), F.col("query"))
-    return top.select(F.row_number().over(order).cast("int").alias("rank"),
-                      "query", "searches", "users")
+    return (top.join(users, "query")
+               .select(F.row_number().over(order).cast("int").alias("rank"),
+                       "query", "searches", "users"))
 
 
 def query_prefix_completions(log: DataFrame, k: int = 5, prefix_length: int = 3) -> DataFrame:
