@@ -18,6 +18,7 @@ from searchlens.functions.text import (
     query_words,
     url_host,
 )
+from searchlens.session import shared_dir
 from searchlens.sources.tables import LOG_COLUMNS
 
 SUCCESSFUL = "successful"
@@ -221,7 +222,10 @@ def top_queries(log: DataFrame, k: int = 100) -> DataFrame:
     normal = (log.select("anon_id", normalised_query("query").alias("query"))
                  .where(F.col("query").isNotNull() & (F.col("query") != "")))
     counts = normal.groupBy("query").agg(_rows().alias("searches"))
-    top = counts.orderBy(F.col("searches").desc(), F.col("query")).limit(k)
+    # The ranking (k rows) is used twice; checkpointing it keeps the count
+    # aggregation from running twice.
+    shared_dir(log.sparkSession)
+    top = counts.orderBy(F.col("searches").desc(), F.col("query")).limit(k).checkpoint()
     users = (normal.join(top.select("query"), "query", "left_semi")
                    .groupBy("query").agg(F.count_distinct("anon_id").alias("users")))
     order = Window.orderBy(F.col("searches").desc(), F.col("query"))
