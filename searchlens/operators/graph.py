@@ -16,26 +16,34 @@ from searchlens.operators.sessions import with_previous
 from searchlens.session import shared_dir
 
 
-def query_clusters(log: DataFrame, max_iterations: int = 100) -> DataFrame:
+def query_clusters(log: DataFrame) -> DataFrame:
     """Connected components of the query-URL click graph, labelled by their smallest query.
 
     Nodes are exact query strings and exact URLs; each click row links its
-    query to its URL.  Labels propagate along edges (query to URL to query)
-    as a running minimum until no label changes.  Queries are never paired
-    with each other directly, so a popular URL costs one aggregation per
-    iteration rather than a quadratic number of pairs.
+    query to its URL.  Each round, labels flow along edges (query to URL to
+    query) as a running minimum, and then every query also takes the label
+    of its label ("pointer jumping").  A label is always a query of the same
+    component and never grows, so the rounds end, with every query labelled
+    by its component's smallest query, once no label changes; pointer
+    jumping makes that take a number of rounds logarithmic in the length of
+    the longest chain instead of linear.  Queries are never paired with each
+    other directly, so a popular URL costs one aggregation per round, not a
+    quadratic number of pairs.
     """
     spark = log.sparkSession
     shared_dir(spark)
     edges = (log.where(F.col("query").isNotNull() & F.col("click_url").isNotNull())
                 .select("query", "click_url").distinct().checkpoint())
     labels = edges.select("query").distinct().withColumn("label", F.col("query")).checkpoint()
-    for _ in range(max_iterations):
+    while True:
         url_labels = (edges.join(labels, "query")
                            .groupBy("click_url").agg(F.min("label").alias("label")))
-        new_labels = (edges.join(url_labels, "click_url")
-                           .groupBy("query").agg(F.min("label").alias("label"))
-                           .checkpoint())
+        spread = (edges.join(url_labels, "click_url")
+                       .groupBy("query").agg(F.min("label").alias("label")))
+        parents = spread.select(F.col("query").alias("label"), F.col("label").alias("parent"))
+        new_labels = (spread.join(parents, "label", "left")
+                            .select("query", F.least("label", F.coalesce("parent", "label")).alias("label"))
+                            .checkpoint())
         changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "query")
                              .where(F.col("label") != F.col("old")).limit(1).count())
         labels = new_labels

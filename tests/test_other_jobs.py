@@ -134,3 +134,23 @@ def test_approx_popular_urls_threshold(spark, request, folder):
             assert url not in got
     for url, users in got.items():
         assert abs(users - exact[url]) <= 0.05 * exact[url]
+
+
+def test_query_clusters_on_a_long_chain(spark):
+    # Made-up clicks forming one chain q000 - u0 - q001 - u1 - ... of 300
+    # queries, listed from the far end, plus a separate pair.
+    from datetime import datetime
+    from searchlens.operators.graph import query_clusters
+    n = 300
+    rows = []
+    for i in reversed(range(n - 1)):
+        rows.append((1, f"q{i:03d}", datetime(2019, 3, 1), 1, f"http://u{i}.example"))
+        rows.append((1, f"q{i + 1:03d}", datetime(2019, 3, 1), 1, f"http://u{i}.example"))
+    rows += [(2, "zz", datetime(2019, 3, 1), 1, "http://solo.example"),
+             (2, "zy", datetime(2019, 3, 1), 1, "http://solo.example")]
+    log = spark.createDataFrame(rows, "anon_id bigint, query string, query_time timestamp_ntz, "
+                                      "item_rank int, click_url string")
+    got = {r["query"]: (r["cluster_id"], r["cluster_queries"]) for r in query_clusters(log).collect()}
+    assert len(got) == n + 2
+    assert all(got[f"q{i:03d}"] == ("q000", n) for i in range(n))
+    assert got["zz"] == ("zy", 2) and got["zy"] == ("zy", 2)
