@@ -16,6 +16,11 @@ from searchlens.operators.sessions import with_previous
 from searchlens.session import shared_dir
 
 
+# Iteration steps join by hashing the smaller side per partition after a shuffle: no
+# broadcast job per step, and no size limit on the number of URLs.
+JOIN_HINT = "shuffle_hash"
+
+
 def query_clusters(log: DataFrame) -> DataFrame:
     """Connected components of the query-URL click graph, labelled by their smallest query.
 
@@ -36,12 +41,12 @@ def query_clusters(log: DataFrame) -> DataFrame:
                 .select("query", "click_url").distinct().checkpoint())
     labels = edges.select("query").distinct().withColumn("label", F.col("query")).checkpoint()
     while True:
-        url_labels = (edges.join(labels, "query")
+        url_labels = (edges.join(labels.hint(JOIN_HINT), "query")
                            .groupBy("click_url").agg(F.min("label").alias("label")))
-        spread = (edges.join(url_labels, "click_url")
+        spread = (edges.join(url_labels.hint(JOIN_HINT), "click_url")
                        .groupBy("query").agg(F.min("label").alias("label")))
         parents = spread.select(F.col("query").alias("label"), F.col("label").alias("parent"))
-        new_labels = (spread.join(parents, "label", "left")
+        new_labels = (spread.join(parents.hint(JOIN_HINT), "label", "left")
                             .select("query", F.least("label", F.coalesce("parent", "label")).alias("label"))
                             .checkpoint())
         changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "query")
@@ -73,11 +78,6 @@ def click_transitions(log: DataFrame) -> DataFrame:
                  .agg(F.count(F.lit(1)).cast("double").alias("weight")))
 
 
-# Steps join by hashing the smaller side per partition after a shuffle: no
-# broadcast job per step, and no size limit on the number of URLs.
-JOIN_HINT = "shuffle_hash"
-
-
 def url_rank(log: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
              max_iterations: int = 400, check_every: int = 10) -> DataFrame:
     """Stationary PageRank of clicked URLs over the click-transition graph.
