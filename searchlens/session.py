@@ -38,6 +38,9 @@ def build_session(master: str | None = None, app_name: str = "searchlens",
         # disk and checkpoints it incrementally.
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        # Merge a user's rows into sessions inside each input partition before
+        # the shuffle, so a robot account's rows do not all travel to one task.
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
