@@ -95,13 +95,17 @@ def loaded_files(spark: SparkSession, table: str) -> DataFrame:
         raise
 
 
-def append_delivery(lines: DataFrame, table: str) -> bool:
-    """Append the rows of delivered files not loaded yet; return whether any file was new."""
+def write_delivery_rows(lines: DataFrame, table: str) -> DataFrame:
+    """Write the rows of every delivered file not yet recorded; return those files.
+
+    Each file's rows replace that file's folder as a whole when the job
+    commits, so writing a file again never duplicates its lines.
+    """
     spark = lines.sparkSession
     new = lines.join(loaded_files(spark, table), "file_name", "left_anti")
     new_files = new.select("file_name").distinct()
     if new_files.isEmpty():
-        return False
+        return new_files
     rows = parse_log_lines(new, keep=["file_name"]).withColumnRenamed("file_name", "batch")
     # Spread each file over a few writer tasks, so a large file is not one task.
     spread = F.pmod(F.xxhash64(*LOG_COLUMNS), F.lit(WRITERS_PER_FILE))
@@ -109,7 +113,25 @@ def append_delivery(lines: DataFrame, table: str) -> bool:
          .repartition("batch", spread)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(f"{table}/rows"))
-    new_files.write.mode("append").parquet(f"{table}/loaded")
+    return new_files
+
+
+def record_files(files: DataFrame, table: str) -> None:
+    """Record delivered files as loaded, after their rows are in place."""
+    files.write.mode("append").parquet(f"{table}/loaded")
+
+
+def append_delivery(lines: DataFrame, table: str) -> bool:
+    """Append the rows of delivered files not loaded yet; return whether any file was new.
+
+    Rows are written first and the files recorded second.  A job stopped
+    between the two leaves files unrecorded; the next run writes their
+    folders again, replacing them, and then records them.
+    """
+    new_files = write_delivery_rows(lines, table)
+    if new_files.isEmpty():
+        return False
+    record_files(new_files, table)
     return True
 
 

@@ -296,3 +296,35 @@ def test_vocabulary_in_total_order_without_boundaries(fixture_titles, fixture_st
     flat = [r["keyword"] for part in parts for r in part]
     assert flat == sorted(flat, key=lambda w: w.encode())
     assert sorted(flat) == sorted(["(novel)", "1984", "bora", "den", "fox", "red", "élan"])
+
+
+def test_delivery_restart_adds_each_line_once(spark, tmp_path):
+    from searchlens.plans.ingest import (
+        append_delivery,
+        create_log_table,
+        read_log_table,
+        write_delivery_rows,
+    )
+    table = str(tmp_path / "log")
+    history = spark.createDataFrame([(9, "old", datetime(2019, 3, 1), None, None)], SEARCH_LOG_SCHEMA)
+    create_log_table(history, table)
+    lines = spark.createDataFrame(
+        [("a.txt", i + 1, line) for i, line in enumerate(RAW_LOG)]
+        + [("b.txt", 1, "5\tnew\t2006-03-04 00:00:00")],
+        "file_name string, line_no bigint, line string")
+    # A job that stops after writing rows but before recording the files.
+    write_delivery_rows(lines, table)
+    assert append_delivery(lines, table) is True
+    assert append_delivery(lines, table) is False
+    got = read_log_table(spark, table)
+    assert got.count() == 1 + 7 + 1
+    assert got.where("query = 'red fox'").count() == 2
+
+
+def test_keyed_load_refuses_existing_target(spark, tmp_path):
+    from searchlens.sources.keyed import bulk_load
+    rows_df = spark.createDataFrame([("a", "1")], "k string, v string")
+    path = str(tmp_path / "t")
+    bulk_load(rows_df, path, "k")
+    with pytest.raises(Exception):
+        bulk_load(rows_df, path, "k")
