@@ -8,6 +8,7 @@ first iteration.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,10 @@ from searchlens.session import shared_dir
 # broadcast job per step, and no size limit on the number of URLs.
 JOIN_HINT = "shuffle_hash"
 
+# Links held by one partition of the PageRank loop: the loop uses the
+# cluster's default parallelism, or more partitions for a larger graph.
+LINKS_PER_PARTITION = 2_000_000
+
 
 def query_clusters(log: DataFrame) -> DataFrame:
     """Connected components of the query-URL click graph, labelled by their smallest query.
@@ -96,13 +101,8 @@ def url_rank(log: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     """
     spark = log.sparkSession
     shared_dir(spark)
-    # Links are hash-partitioned by source and scores by node, with the same
-    # number of partitions, so a step shuffles only once: to sum the flow
-    # into each destination.  Checkpoints keep that partitioning.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = (log.where(F.col("click_url").isNotNull() & F.col("query_time").isNotNull())
-                .select(F.col("click_url").alias("node")).distinct()
-                .repartition(parts, "node").checkpoint())
+                .select(F.col("click_url").alias("node")).distinct().checkpoint())
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("click_url"), F.lit(0.0).alias("score"))
@@ -110,7 +110,15 @@ def url_rank(log: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out"))
     links = (edges.join(out_weight, "src")
                   .select("src", "dst", (F.lit(damping) * F.col("weight") / F.col("out")).alias("p"))
-                  .repartition(parts, "src").checkpoint())
+                  .checkpoint())
+    # Checkpoints do not remember how rows are partitioned, so the links are
+    # hash-partitioned by source (and the nodes by node) once and cached:
+    # a step then joins them with the scores without shuffling either, and
+    # shuffles only the flow summed into each destination.  A lost cached
+    # partition is rebuilt from the checkpoint.
+    parts = max(spark.sparkContext.defaultParallelism, -(-links.count() // LINKS_PER_PARTITION))
+    links = links.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    nodes = nodes.repartition(parts, "node").persist(StorageLevel.MEMORY_AND_DISK)
     jump = F.lit((1.0 - damping) / n)
 
     def step(scores: DataFrame) -> DataFrame:
@@ -132,5 +140,7 @@ def url_rank(log: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
                        .agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0])
         if delta is not None and delta < tolerance:
             break
+    links.unpersist()
+    nodes.unpersist()
     total = scores.agg(F.sum("score")).scalar()
     return scores.select(F.col("node").alias("click_url"), (F.col("score") / total).alias("score"))
