@@ -328,3 +328,24 @@ def test_keyed_load_refuses_existing_target(spark, tmp_path):
     bulk_load(rows_df, path, "k")
     with pytest.raises(Exception):
         bulk_load(rows_df, path, "k")
+
+
+def test_heavy_hitters_match_brute_force_over_uneven_partitions(spark):
+    from collections import Counter
+
+    from searchlens.operators.sketches import heavy_hitter_keywords
+    # Made-up queries: a Zipf-like vocabulary, with one word concentrated in a
+    # single partition and another spread thinly over all of them.
+    rnd = random.Random(3)
+    queries = [" ".join(f"w{min(int(rnd.paretovariate(1.1)), 5000)}" for _ in range(rnd.randint(1, 4)))
+               for _ in range(6000)]
+    queries += ["burst"] * 40 + [f"thin w{i}" for i in range(30)]
+    data = [(i, q, datetime(2019, 3, 1), None, None) for i, q in enumerate(queries)]
+    log = spark.createDataFrame(data, SEARCH_LOG_SCHEMA).repartition(7)
+    stops = spark.createDataFrame([("w1",)], "word string")
+    words = Counter(w for q in queries for w in q.split(" ") if w and w != "w1")
+    total = sum(words.values())
+    for share in (0.001, 0.01):
+        want = {w: c for w, c in words.items() if c > share * total}
+        got = {r["keyword"]: r["occurrences"] for r in heavy_hitter_keywords(log, stops, share).collect()}
+        assert got == want
