@@ -4,8 +4,9 @@ The library reads a web-search log, an article-title dump and a stop-word
 list, and computes search volume, click outcomes, popular URLs and keywords,
 first-letter histograms, equal-depth word ranges, a sorted vocabulary, the
 share of searches that article titles can answer, and an inverted keyword
-index stored as Parquet.  Every job is a lazy DataFrame plan made of Spark
-built-ins; Catalyst and adaptive execution choose the physical strategy.
+index stored as Parquet.  Every job is a DataFrame plan of Spark built-ins
+(the heavy-hitter pre-filter adds one per-partition pandas step); Catalyst
+and adaptive execution choose the physical strategy.
 
 Layout:
 
