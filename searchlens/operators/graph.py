@@ -84,7 +84,7 @@ def click_transitions(log: DataFrame) -> DataFrame:
 
 
 def url_rank(log: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-             max_iterations: int = 400, check_every: int = 10) -> DataFrame:
+             max_iterations: int = 400, check_every: int = 5) -> DataFrame:
     """Stationary PageRank of clicked URLs over the click-transition graph.
 
     A walker follows an out-edge with probability proportional to its
@@ -98,6 +98,8 @@ def url_rank(log: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     are chained lazily, ``check_every`` at a time, as plain joins and
     aggregations; after each block the scores are checkpointed and the loop
     stops once the block changed them by less than ``tolerance`` (L1).
+    Blocks are kept short because planning a long chain of steps over cached
+    inputs costs more than the extra checkpoints.
     """
     spark = log.sparkSession
     shared_dir(spark)
