@@ -120,17 +120,20 @@ EXCEPT SELECT word FROM stop_words
 
 
 def sorted_title_vocabulary(spark: SparkSession, data_dir: str, ranges: int = 10) -> DataFrame:
-    """The vocabulary in total binary order, cut into ranges and written one folder per range.
+    """The vocabulary in total binary order, written as one sorted file per range.
 
-    Boundaries come from a seeded sample of 50 titles.  The global sort
-    range-partitions the words, so each range's folder holds part files in
-    order and no task sorts more than its share.
+    Boundaries come from a seeded sample of 50 titles.  Rows are shuffled on
+    their range and sorted within each partition, so every range lands in one
+    task and is written as one ordered file under ``range_id=<n>``; reading
+    the ranges in order gives the whole vocabulary in order.
     """
     all_titles = titles(spark, data_dir)
     bounds = ops.split_points(all_titles, ranges, 50, 42)
-    ordered = ops.sorted_vocabulary(all_titles, stop_words(spark, data_dir), bounds)
+    words = ops.assign_ranges(ops.vocabulary(all_titles, stop_words(spark, data_dir)), bounds)
     path = new_output_path(spark, "sorted_title_vocabulary")
-    ordered.write.mode("errorifexists").partitionBy("range_id").parquet(path)
+    (words.repartition(ranges, "range_id")
+          .sortWithinPartitions("range_id", "keyword")
+          .write.mode("errorifexists").partitionBy("range_id").parquet(path))
     return (spark.read.parquet(path)
                  .select("keyword", F.col("range_id").cast("int"))
                  .orderBy("range_id", "keyword"))

@@ -64,3 +64,24 @@ def test_approx_split_points_within_tolerance(spark, request, folder):
         assert at_or_before >= split_no * n / 10 - 0.005 * n
         assert boundary >= previous
         previous = boundary
+
+
+def test_sorted_vocabulary_writes_one_ordered_file_per_range(spark, sf001):
+    import glob
+    import os
+
+    import pyarrow.parquet as pq
+
+    from searchlens.session import shared_dir
+    before = set(glob.glob(f"{shared_dir(spark)}/searchlens/sorted_title_vocabulary/*"))
+    titles.sorted_title_vocabulary(spark, sf001)
+    (folder,) = set(glob.glob(f"{shared_dir(spark)}/searchlens/sorted_title_vocabulary/*")) - before
+    ranges = sorted(glob.glob(os.path.join(folder, "range_id=*")), key=lambda p: int(p.rsplit("=", 1)[1]))
+    assert len(ranges) >= 2
+    previous = b""
+    for range_folder in ranges:
+        files = glob.glob(os.path.join(range_folder, "*.parquet"))
+        assert len(files) == 1
+        words = [w.encode() for w in pq.read_table(files[0]).column("keyword").to_pylist()]
+        assert words == sorted(words) and (not previous or previous < words[0])
+        previous = words[-1]
