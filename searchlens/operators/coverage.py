@@ -20,23 +20,33 @@ from searchlens.operators.logs import share_of_total
 from searchlens.sources.tables import LOG_COLUMNS
 
 
+def _title_vocabulary_marked(titles: DataFrame) -> DataFrame:
+    return title_word_set(titles, lowercase=True).withColumn("_title", F.lit(True))
+
+
 def match_keywords(log: DataFrame, titles: DataFrame) -> DataFrame:
-    """One row per distinct lower-cased word of each distinct query, flagged ``matched``.
+    """Each lower-cased query word occurrence of each log row, flagged ``matched``.
 
-    An existence (mark) join against the distinct title words: it never
-    multiplies rows, however many titles share a word.
+    Keeps the log columns and adds ``keyword`` and ``matched`` (the word is
+    a lower-cased word of some title).  An existence (mark) join against the
+    distinct title words: it never multiplies rows, however many titles
+    share a word.
     """
-    vocabulary = title_word_set(titles, lowercase=True).withColumn("_title", F.lit(True))
-    queries = log.select("query").where(F.col("query").isNotNull()).distinct()
-    words = queries.select("query", F.explode(F.array_distinct(query_words("query", True))).alias("keyword"))
-    return (words.join(vocabulary, "keyword", "left")
-                 .select("query", "keyword", F.col("_title").isNotNull().alias("matched")))
+    words = log.select(*log.columns, F.explode(query_words("query", True)).alias("keyword"))
+    return (words.join(_title_vocabulary_marked(titles), "keyword", "left")
+                 .select(*log.columns, "keyword", F.col("_title").isNotNull().alias("matched")))
 
 
 def query_resolvability(log: DataFrame, titles: DataFrame) -> DataFrame:
-    """``query, resolvable`` for every distinct query having at least one word."""
-    return (match_keywords(log, titles).groupBy("query")
-            .agg(F.bool_or("matched").alias("resolvable")))
+    """``query, resolvable`` for every distinct query having at least one word.
+
+    Works on distinct queries and their distinct words, so a query repeated
+    in many rows is matched once.
+    """
+    queries = log.select("query").where(F.col("query").isNotNull()).distinct()
+    words = queries.select("query", F.explode(F.array_distinct(query_words("query", True))).alias("keyword"))
+    return (words.join(_title_vocabulary_marked(titles), "keyword", "left")
+                 .groupBy("query").agg(F.bool_or(F.col("_title").isNotNull()).alias("resolvable")))
 
 
 def resolvable_searches(log: DataFrame, titles: DataFrame) -> DataFrame:

@@ -10,12 +10,13 @@ from searchlens.functions.text import date_part, query_words
 
 def query_keywords(log: DataFrame, lowercase: bool = False,
                    keep: list[str] | None = None) -> DataFrame:
-    """One row per word occurrence of each non-null query (column ``keyword``).
+    """One row per word occurrence of each non-null query, with a ``keyword`` column.
 
-    Repeated words within a query and repeated rows each count.  ``keep``
-    columns of the log ride along.
+    Repeated words within a query and repeated rows each count.  The ``keep``
+    columns of the log ride along (all of them by default; Catalyst prunes
+    the ones a later step does not use).
     """
-    keep = keep or []
+    keep = log.columns if keep is None else keep
     return log.select(*keep, F.explode(query_words("query", lowercase)).alias("keyword"))
 
 

@@ -30,8 +30,11 @@ LETTER_BUCKETS = 26
 
 def title_keywords(titles: DataFrame, lowercase: bool = False,
                    keep: list[str] | None = None) -> DataFrame:
-    """One row per word occurrence of each title (column ``keyword``)."""
-    keep = keep or []
+    """One row per word occurrence of each title, with a ``keyword`` column.
+
+    The ``keep`` columns ride along (all of them by default).
+    """
+    keep = titles.columns if keep is None else keep
     return titles.select(*keep, F.explode(title_words("title", lowercase)).alias("keyword"))
 
 

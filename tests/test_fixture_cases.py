@@ -349,3 +349,12 @@ def test_heavy_hitters_match_brute_force_over_uneven_partitions(spark):
         want = {w: c for w, c in words.items() if c > share * total}
         got = {r["keyword"]: r["occurrences"] for r in heavy_hitter_keywords(log, stops, share).collect()}
         assert got == want
+
+
+def test_match_keywords_flags_each_word_of_each_row(fixture_log, fixture_titles):
+    flagged = coverage.match_keywords(fixture_log, fixture_titles)
+    assert flagged.columns == LOG_COLUMNS + ["keyword", "matched"]
+    got = sorted((r["query"], r["keyword"], r["matched"]) for r in flagged.collect())
+    assert ("red fox", "red", True) in got and got.count(("red fox", "fox", True)) == 2
+    assert ('"qq qq qq', "qq", False) in got and ("zzz", "zzz", False) in got
+    assert len(got) == 2 * 2 + 2 + 2 + 1 + 1 + 3
