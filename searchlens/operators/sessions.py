@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from searchlens.functions.text import hour_index
 from searchlens.session import shared_dir
 
+# Inactivity that ends a session, as an interval string for streaming windows.
 SESSION_GAP = "30 minutes"
 
 
