@@ -54,7 +54,10 @@ def parse_time(text: Column | str) -> Column:
     value = _col(text)
     part = [F.regexp_extract(value, TIME_PATTERN, i).cast("int") for i in range(1, 7)]
     parsed = F.try_make_timestamp_ntz(*part)
-    return F.when(value.rlike(TIME_PATTERN), parsed)
+    # make_timestamp reads second 60 as the next minute and accepts year 0;
+    # neither is a valid time of day or calendar year here.
+    valid = value.rlike(TIME_PATTERN) & (part[0] >= 1) & (part[5] <= 59)
+    return F.when(valid, parsed)
 
 
 # Regular expression of LOG_TIME_FORMAT, one group per field.

@@ -115,9 +115,18 @@ times = st.lists(st.one_of(
     st.text(alphabet="0123456789-: x", max_size=20)), max_size=40)
 
 
-@settings(max_examples=15, deadline=None)
+@settings(max_examples=40, deadline=None)
 @given(values=times)
 def test_time_parsing_is_strict(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [r["t"] for r in df.select(parse_time("s").alias("t")).collect()]
     assert got == [_python_time(v) for v in values]
+
+
+def test_time_parsing_edges(spark):
+    # Made-up times: leap second, year zero, hour 24, leap days, a trailing space.
+    values = ["2019-03-01 10:59:60", "0000-01-01 00:00:00", "2019-03-01 24:00:00",
+              "2019-02-29 00:00:00", "2020-02-29 00:00:00", "2019-03-01 10:59:59 ", "0001-01-01 00:00:00"]
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = [r["t"] for r in df.select(parse_time("s").alias("t")).collect()]
+    assert got == [None, None, None, None, dt.datetime(2020, 2, 29), None, dt.datetime(1, 1, 1)]
