@@ -36,9 +36,14 @@ def with_previous(df: DataFrame, user: str, order: list[str], values: list[str],
     (rows and per-hour summary), so pass a checkpointed or cheap input.
     """
     in_chunk = Window.partitionBy(user, chunk).orderBy(*order)
-    last = (df.groupBy(user, chunk)
-              .agg(F.max(F.struct(*[F.col(c) for c in order],
-                                  *[F.col(v).alias(f"_v_{v}") for v in values])).alias("_last")))
+    if len(order) == 1 and values == order:
+        # The last value is the maximum of a fixed-width column: a hash
+        # aggregate, with no sort of the rows.
+        last_value = F.struct(F.max(order[0]).alias(f"_v_{order[0]}"))
+    else:
+        last_value = F.max(F.struct(*[F.col(c) for c in order],
+                                    *[F.col(v).alias(f"_v_{v}") for v in values]))
+    last = df.groupBy(user, chunk).agg(last_value.alias("_last"))
     carry = last.select(user, chunk, F.lag("_last").over(
         Window.partitionBy(user).orderBy(chunk)).alias("_carry"))
     out = df.join(carry, [user, chunk], "left").withColumn("_first", F.row_number().over(in_chunk) == 1)

@@ -59,8 +59,13 @@ def test_top_keywords_without_full_sort(spark, sf0001):
     assert "TakeOrderedAndProject" in text
 
 
-def test_per_group_top_k_limited_before_shuffle(spark, sf0001):
-    text = plan(lops.query_prefix_completions(search_log(spark, sf0001)))
+@pytest.mark.parametrize("make", [
+    lambda log, stops: lops.query_prefix_completions(log),
+    lambda log, stops: kops.user_top_keywords(log, stops),
+    lambda log, stops: kops.trending_keywords(log, stops),
+], ids=["prefix_completions", "user_top_keywords", "trending_keywords"])
+def test_per_group_top_k_limited_before_shuffle(spark, sf0001, make):
+    text = plan(make(search_log(spark, sf0001), stop_words(spark, sf0001)))
     assert "WindowGroupLimit" in text
 
 
