@@ -39,29 +39,38 @@ def query_clusters(log: DataFrame) -> DataFrame:
     the longest chain instead of linear.  Queries are never paired with each
     other directly, so a popular URL costs one aggregation per round, not a
     quadratic number of pairs.
+
+    Queries are numbered once in binary order (a global sort, then
+    increasing ids; checkpointed, so a retried task cannot renumber them),
+    and the rounds carry these numbers: minimum of a long is a hash
+    aggregate and a small shuffle, where a string would need a sort.
     """
     spark = log.sparkSession
     shared_dir(spark)
     edges = (log.where(F.col("query").isNotNull() & F.col("click_url").isNotNull())
-                .select("query", "click_url").distinct().checkpoint())
-    labels = edges.select("query").distinct().withColumn("label", F.col("query")).checkpoint()
+                .select("query", "click_url").distinct())
+    ids = (edges.select("query").distinct().orderBy("query")
+                .withColumn("qid", F.monotonically_increasing_id()).checkpoint())
+    links = edges.join(ids, "query").select("qid", "click_url").checkpoint()
+    labels = ids.select("qid", F.col("qid").alias("label"))
     while True:
-        url_labels = (edges.join(labels.hint(JOIN_HINT), "query")
+        url_labels = (links.join(labels.hint(JOIN_HINT), "qid")
                            .groupBy("click_url").agg(F.min("label").alias("label")))
-        spread = (edges.join(url_labels.hint(JOIN_HINT), "click_url")
-                       .groupBy("query").agg(F.min("label").alias("label")))
-        parents = spread.select(F.col("query").alias("label"), F.col("label").alias("parent"))
+        spread = (links.join(url_labels.hint(JOIN_HINT), "click_url")
+                       .groupBy("qid").agg(F.min("label").alias("label")))
+        parents = spread.select(F.col("qid").alias("label"), F.col("label").alias("parent"))
         new_labels = (spread.join(parents.hint(JOIN_HINT), "label", "left")
-                            .select("query", F.least("label", F.coalesce("parent", "label")).alias("label"))
+                            .select("qid", F.least("label", F.coalesce("parent", "label")).alias("label"))
                             .checkpoint())
-        changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "query")
+        changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "qid")
                              .where(F.col("label") != F.col("old")).limit(1).count())
         labels = new_labels
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_queries"))
-    return (labels.join(sizes, "label")
-                  .select("query", F.col("label").alias("cluster_id"), "cluster_queries"))
+    names = ids.select(F.col("qid").alias("label"), F.col("query").alias("cluster_id"))
+    return (labels.join(sizes, "label").join(names, "label").join(ids, "qid")
+                  .select("query", "cluster_id", "cluster_queries"))
 
 
 def click_transitions(log: DataFrame) -> DataFrame:
