@@ -358,3 +358,15 @@ def test_match_keywords_flags_each_word_of_each_row(fixture_log, fixture_titles)
     assert ("red fox", "red", True) in got and got.count(("red fox", "fox", True)) == 2
     assert ('"qq qq qq', "qq", False) in got and ("zzz", "zzz", False) in got
     assert len(got) == 2 * 2 + 2 + 2 + 1 + 1 + 3
+
+
+def test_read_search_log_from_gzip(spark, tmp_path):
+    import gzip
+    # Made-up delivery compressed as the original log files are.
+    with gzip.open(tmp_path / "part-01.txt.gz", "wt", encoding="utf-8") as out:
+        out.write("\n".join(RAW_LOG) + "\n")
+    lines = read_log_text(spark, str(tmp_path))
+    assert sorted(r["line_no"] for r in lines.collect()) == list(range(1, len(RAW_LOG) + 1))
+    log = read_search_log(spark, str(tmp_path))
+    assert log.count() == 7
+    assert rows(logs.searches_per_day(log), "searches") == [(1,), (3,), (3,)]
