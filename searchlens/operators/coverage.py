@@ -17,6 +17,7 @@ from searchlens.functions.text import date_part, query_words
 from searchlens.operators.index import title_word_set
 from searchlens.operators.keywords import rank_top, remove_stopwords
 from searchlens.operators.logs import share_of_total
+from searchlens.session import shared_dir
 from searchlens.sources.tables import LOG_COLUMNS
 
 
@@ -95,7 +96,10 @@ def unresolvable_top_keywords(log: DataFrame, stopwords: DataFrame, titles: Data
         log.select("anon_id", F.explode(query_words("query", True)).alias("keyword")), stopwords)
     missing = words.join(title_word_set(titles, lowercase=True), "keyword", "left_anti")
     counts = missing.groupBy("keyword").agg(F.count(F.lit(1)).alias("occurrences"))
-    top = rank_top(counts, k)
+    # The ranking (k rows) is used twice; a checkpoint keeps the word count
+    # from running twice.
+    shared_dir(log.sparkSession)
+    top = rank_top(counts, k).checkpoint()
     users = (missing.join(top.select("keyword"), "keyword", "left_semi")
                     .groupBy("keyword").agg(F.count_distinct("anon_id").alias("users")))
     return (top.join(users, "keyword")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from searchlens.operators import index as ops
 from searchlens.operators.keywords import keyword_counts, rank_top, top_keywords
 from searchlens.plans.common import store
-from searchlens.session import new_output_path
+from searchlens.session import new_output_path, shared_dir
 from searchlens.sources.keyed import bulk_load, merge_keyed, write_keyed
 from searchlens.sources.tables import (
     lookup_requests,
@@ -115,7 +115,8 @@ SELECT r.request_id, r.keyword, p.article_id FROM lookup_requests r JOIN p ON p.
 def popular_keyword_lookup_draws(spark: SparkSession, data_dir: str, head: int = 5,
                                  draws: int = 10, seed: int = 42) -> DataFrame:
     """Draw keywords from the most popular ones and write the articles of each draw."""
-    ranked = top_keywords(search_log(spark, data_dir), stop_words(spark, data_dir), head)
+    shared_dir(spark)
+    ranked = top_keywords(search_log(spark, data_dir), stop_words(spark, data_dir), head).checkpoint()
     hits = ops.lookup_popular_sample(_index(spark, data_dir), ranked, head, draws, seed)
     return store(hits, "popular_keyword_lookup_draws")
 
@@ -208,8 +209,10 @@ GROUP BY rw.request_id, f.article_id, n.words HAVING count(*) = n.words
 
 def top_keyword_article_counts(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """For the ``k`` most searched keywords, the number of titles containing each."""
+    shared_dir(spark)
     top = rank_top(keyword_counts(search_log(spark, data_dir), stop_words(spark, data_dir)), k)
-    return ops.top_keyword_article_counts(top, _index(spark, data_dir))
+    # The ranking (k rows) is read twice; checkpointed, the log is counted once.
+    return ops.top_keyword_article_counts(top.checkpoint(), _index(spark, data_dir))
 
 
 TOP_KEYWORD_ARTICLE_COUNTS_SQL = f"""
