@@ -193,7 +193,11 @@ SELECT md5(keyword || ',' || article_id) AS posting_id, keyword, article_id FROM
 def conjunctive_title_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the articles whose titles contain all its words, ignoring case."""
     requests = lookup_requests(spark, data_dir).select("request_id", "keyword")
-    return ops.conjunctive_search(_index(spark, data_dir, lowercase=True), requests)
+    # The search reads the folded index three times (word frequencies,
+    # candidates, checks); it is built from the titles once and checkpointed.
+    shared_dir(spark)
+    folded = _index(spark, data_dir, lowercase=True).select("keyword", "article_id").checkpoint()
+    return ops.conjunctive_search(folded, requests)
 
 
 CONJUNCTIVE_TITLE_SEARCH_SQL = f"""
