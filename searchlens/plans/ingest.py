@@ -24,7 +24,6 @@ from searchlens.sources.rawlog import line_issue, parse_log_lines
 from searchlens.sources.tables import LOG_COLUMNS, log_lines, search_log
 
 HISTORY_BATCH = "history"
-WRITERS_PER_FILE = 4
 
 _PARSED_CTE = r"""
 l AS (SELECT file_name, line_no, regexp_replace(line, '\r$', '') AS line FROM log_lines),
@@ -107,10 +106,11 @@ def write_delivery_rows(lines: DataFrame, table: str) -> DataFrame:
     if new_files.isEmpty():
         return new_files
     rows = parse_log_lines(new, keep=["file_name"]).withColumnRenamed("file_name", "batch")
-    # Spread each file over a few writer tasks, so a large file is not one task.
-    spread = F.pmod(F.xxhash64(*LOG_COLUMNS), F.lit(WRITERS_PER_FILE))
+    # Rebalance on the file: adaptive execution splits a file holding a large
+    # share of the delivery over several writers and merges small files'
+    # rows, so each folder gets a few well-sized files.
     (rows.select(*LOG_COLUMNS, "batch")
-         .repartition("batch", spread)
+         .hint("rebalance", "batch")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(f"{table}/rows"))
     return new_files

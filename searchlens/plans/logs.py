@@ -271,15 +271,14 @@ def partition_search_log_by_day(spark: SparkSession, data_dir: str) -> DataFrame
     return read_partitioned_by_day(spark, path)
 
 
-def write_partitioned_by_day(log: DataFrame, path: str, files_per_day: int = 4) -> None:
+def write_partitioned_by_day(log: DataFrame, path: str) -> None:
     """Write ``log`` (with ``search_date``) partitioned by day, replacing only its days.
 
-    Rows are shuffled on the day plus a hash bucket of the row, so each day
-    is written by up to ``files_per_day`` tasks: few files per day, and a
-    busy day is still spread over several tasks.
+    Rows are rebalanced on the day: adaptive execution splits a busy day
+    over several writer tasks and merges quiet days, so each day's folder
+    gets a few well-sized files.
     """
-    bucket = F.pmod(F.xxhash64(*LOG_COLUMNS), F.lit(files_per_day))
-    (log.repartition("search_date", bucket)
+    (log.hint("rebalance", "search_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("search_date")
