@@ -109,9 +109,9 @@ def keyword_pair_cooccurrence(log: DataFrame, stopwords: DataFrame) -> DataFrame
     with array functions.  Pair counts are then summed per user and per pair,
     each step partially aggregated before its shuffle.
     """
-    per_user = (log.where(F.col("query").isNotNull())
-                .groupBy("query", "anon_id").agg(F.count(F.lit(1)).alias("n")))
-    words = non_stop_keywords(per_user.select("query").distinct(), stopwords, keep=["query"])
+    queried = log.where(F.col("query").isNotNull())
+    per_user = queried.groupBy("query", "anon_id").agg(F.count(F.lit(1)).alias("n"))
+    words = non_stop_keywords(queried.select("query").distinct(), stopwords, keep=["query"])
     word_sets = (words.groupBy("query")
                  .agg(F.array_sort(F.collect_set("keyword")).alias("w"))
                  .where(F.size("w") >= 2))
