@@ -130,3 +130,33 @@ def test_time_parsing_edges(spark):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [r["t"] for r in df.select(parse_time("s").alias("t")).collect()]
     assert got == [None, None, None, None, dt.datetime(2020, 2, 29), None, dt.datetime(1, 1, 1)]
+
+
+def _python_host(url):
+    if url is None:
+        return None
+    rest = url
+    for scheme in ("http://", "https://"):
+        if rest.lower().startswith(scheme):
+            rest = rest[len(scheme):]
+            break
+    host = rest.split("/", 1)[0].lower()
+    return host[4:] if host.startswith("www.") else host
+
+
+# Made-up URLs: schemes in odd case, repeated www, paths and empty hosts.
+urls = st.lists(st.one_of(st.none(), st.builds(
+    lambda scheme, www, host, path: scheme + www + host + path,
+    st.sampled_from(["", "http://", "HTTPS://", "hTtP://", "ftp://"]),
+    st.sampled_from(["", "www.", "WWW.", "www.www."]),
+    st.text(alphabet="abcXYZ.-é", max_size=8),
+    st.sampled_from(["", "/", "/a/b", "/www.x"]))), max_size=40)
+
+
+@settings(max_examples=30, deadline=None)
+@given(values=urls)
+def test_url_host_matches_rule(spark, values):
+    from searchlens.functions.text import url_host
+    df = spark.createDataFrame([(v,) for v in values], "u string")
+    got = [r["h"] for r in df.select(url_host("u").alias("h")).collect()]
+    assert got == [_python_host(v) for v in values]
