@@ -160,3 +160,29 @@ def test_url_host_matches_rule(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "u string")
     got = [r["h"] for r in df.select(url_host("u").alias("h")).collect()]
     assert got == [_python_host(v) for v in values]
+
+
+def _python_bucket(word):
+    first = word[:1]
+    if first.isascii() and first.isalpha():
+        return first.upper() + "*"
+    if first.isascii() and first.isdigit():
+        return "0...9"
+    return "other"
+
+
+# Made-up queries and words: mixed case, accents, Greek, digits, punctuation.
+phrases = st.lists(st.text(alphabet=" aBcÉéΣσ9_-'\"", min_size=1, max_size=12), max_size=40)
+
+
+@settings(max_examples=30, deadline=None)
+@given(values=phrases)
+def test_normalised_query_and_bucket_match_rules(spark, values):
+    import re as regex
+
+    from searchlens.functions.text import initial_bucket, normalised_query
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = [(r["n"], r["b"]) for r in df.select(normalised_query("s").alias("n"),
+                                                initial_bucket("s").alias("b")).collect()]
+    want = [(regex.sub(" +", " ", v.lower().strip(" ")), _python_bucket(v)) for v in values]
+    assert got == want
