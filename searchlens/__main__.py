@@ -1,7 +1,7 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit searchlens/__main__.py JOB DATA_DIR OUTPUT [--show N]
-    python -m searchlens JOB DATA_DIR OUTPUT
+    spark-submit searchlens/__main__.py JOB DATA_DIR OUTPUT [--set NAME=VALUE ...] [--show N]
+    python -m searchlens lookup_keyword /data/tables /data/out --set keyword=Fox
 
 ``DATA_DIR`` holds the input tables as ``<table>.parquet``; the result is
 written to ``OUTPUT`` (which must not exist).  ``python -m searchlens list``
@@ -23,19 +23,32 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?", help="folder holding the input tables")
     parser.add_argument("output", nargs="?", help="folder to write the result to")
     parser.add_argument("--show", type=int, default=0, help="also print the first N rows")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE",
+                        help="a job parameter, such as k=100 or keyword=Fox")
     args = parser.parse_args(argv)
     if args.job == "list":
         print("\n".join(sorted(JOBS)))
         return 0
     if args.job not in JOBS or not args.data_dir or not args.output:
         parser.error("give a known job, a data folder and an output folder")
+    params = dict(_parameter(item) for item in args.set)
     spark = build_session()
-    result = JOBS[args.job](spark, args.data_dir)
+    result = JOBS[args.job](spark, args.data_dir, **params)
     result.write.mode("errorifexists").parquet(args.output)
     if args.show:
         spark.read.parquet(args.output).show(args.show, truncate=False)
     return 0
 
 
+def _parameter(item: str) -> tuple[str, object]:
+    name, _, text = item.partition("=")
+    for convert in (int, float):
+        try:
+            return name, convert(text)
+        except ValueError:
+            pass
+    return name, text
+
+
 if __name__ == "__main__":
     sys.exit(main())

@@ -18,3 +18,12 @@ def test_runs_a_job_and_writes_parquet(spark, sf0001, tmp_path):
     written = spark.read.parquet(str(out))
     assert written.columns == ["rank", "keyword", "occurrences"]
     assert written.count() == 50
+
+
+def test_passes_job_parameters(spark, sf0001, tmp_path):
+    out = tmp_path / "top10"
+    assert main(["top_keywords", sf0001, str(out), "--set", "k=10"]) == 0
+    assert spark.read.parquet(str(out)).count() == 10
+    found = tmp_path / "found"
+    assert main(["lookup_keyword", sf0001, str(found), "--set", "keyword=of"]) == 0
+    assert {r["keyword"] for r in spark.read.parquet(str(found)).collect()} == {"of"}
