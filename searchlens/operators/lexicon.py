@@ -2,9 +2,9 @@
 
 Equal-depth boundaries need the position of words in the sorted list of all
 word occurrences.  Instead of numbering every occurrence in one sorted
-stream, the words are first counted, then their counts are summed per short
-prefix.  The prefix totals (a small table) give each prefix its offset, and
-only the few prefixes that contain a wanted position are sorted word by
+stream, occurrences are counted per short prefix.  The prefix totals (a
+small table) give each prefix its offset, and only the words of the few
+prefixes that contain a wanted position are counted and sorted word by
 word.  Sorting by prefix agrees with sorting by the whole word in binary
 order, so the positions are exact.
 """
@@ -98,36 +98,38 @@ def word_positions(words: DataFrame, positions_of, column: str = "keyword",
     ``positions_of(n)`` receives the number of occurrences and returns the
     wanted positions as ``(split_no, position)`` pairs.  Returns
     ``split_no, boundary``.
+
+    Occurrences are first counted per prefix, a small, partially aggregated
+    count.  Running sums over the prefixes show which prefixes hold a
+    wanted position (at most one per position).  Only the words of those
+    prefixes are then counted and ordered word by word, so the vocabulary as
+    a whole is never shuffled.
     """
+    shared_dir(words.sparkSession)
     spark = words.sparkSession
-    shared_dir(spark)
-    # The word counts are read three times (total, prefix sums, positions),
-    # so they are checkpointed once rather than recomputed from the titles.
-    counts = (words.groupBy(F.col(column).alias("keyword"))
-                   .agg(F.count(F.lit(1)).alias("n"))
-                   .withColumn("prefix", F.substring("keyword", 1, prefix_length))
-                   .checkpoint())
-    total = counts.agg(F.sum("n")).first()[0] or 0
+    tagged = (words.select(F.col(column).alias("keyword"))
+                   .withColumn("prefix", F.substring("keyword", 1, prefix_length)))
+    # One row per distinct prefix with its count and the count before it.
+    prefixes = tagged.groupBy("prefix").agg(F.count(F.lit(1)).alias("pn"))
+    before = Window.orderBy("prefix").rowsBetween(Window.unboundedPreceding, -1)
+    prefixes = (prefixes.withColumn("offset", F.coalesce(F.sum("pn").over(before), F.lit(0)))
+                        .checkpoint())
+    total = prefixes.agg(F.sum("pn")).first()[0] or 0
     wanted = positions_of(total)
     if not wanted:
         return spark.createDataFrame([], "split_no int, boundary string")
     # The wanted positions are at most ``ranges`` numbers, carried as a literal.
     targets = F.array(*[F.struct(F.lit(i).cast("int").alias("split_no"),
                                  F.lit(p).cast("bigint").alias("position")) for i, p in wanted])
-
-    # Offsets of each prefix: one row per distinct prefix, summed in order.
-    prefixes = counts.groupBy("prefix").agg(F.sum("n").alias("pn"))
-    before = Window.orderBy("prefix").rowsBetween(Window.unboundedPreceding, -1)
-    prefixes = prefixes.withColumn("offset", F.coalesce(F.sum("pn").over(before), F.lit(0)))
-    # Prefixes holding a wanted position; there are at most len(wanted) of them.
     inside = F.filter(targets, lambda t: (t["position"] > F.col("offset"))
                       & (t["position"] <= F.col("offset") + F.col("pn")))
     hit = (prefixes.select("prefix", "offset", F.explode(inside).alias("t"))
                    .select("prefix", "offset", "t.split_no", "t.position"))
     needed = hit.select("prefix", "offset").distinct()
+    counts = (tagged.join(needed, "prefix")
+                    .groupBy("prefix", "offset", "keyword").agg(F.count(F.lit(1)).alias("n")))
     within = Window.partitionBy("prefix").orderBy("keyword")
-    cum = (counts.join(needed, "prefix")
-                 .withColumn("cum", F.col("offset") + F.sum("n").over(within)))
+    cum = counts.withColumn("cum", F.col("offset") + F.sum("n").over(within))
     located = cum.join(hit.select("prefix", "split_no", "position"), "prefix").where(
         (F.col("position") > F.col("cum") - F.col("n")) & (F.col("position") <= F.col("cum")))
     return located.select(F.col("split_no").cast("int"), F.col("keyword").alias("boundary"))
