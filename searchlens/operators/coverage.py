@@ -89,18 +89,21 @@ def unresolvable_top_keywords(log: DataFrame, stopwords: DataFrame, titles: Data
                               k: int = 50) -> DataFrame:
     """The ``k`` most searched lower-cased non-stop words that no title contains.
 
-    Users are counted only for the ``k`` kept words, by a semi-join against
-    the bounded ranking.
+    Occurrences are counted per word first (partially aggregated), and only
+    the distinct words are checked against the title vocabulary, so word
+    occurrences are never shuffled for the anti-join.  Users are counted
+    only for the ``k`` kept words, by a semi-join against the bounded
+    ranking.
     """
     words = remove_stopwords(
         log.select("anon_id", F.explode(query_words("query", True)).alias("keyword")), stopwords)
-    missing = words.join(title_word_set(titles, lowercase=True), "keyword", "left_anti")
-    counts = missing.groupBy("keyword").agg(F.count(F.lit(1)).alias("occurrences"))
+    counts = words.groupBy("keyword").agg(F.count(F.lit(1)).alias("occurrences"))
+    missing = counts.join(title_word_set(titles, lowercase=True), "keyword", "left_anti")
     # The ranking (k rows) is used twice; a checkpoint keeps the word count
     # from running twice.
     shared_dir(log.sparkSession)
-    top = rank_top(counts, k).checkpoint()
-    users = (missing.join(top.select("keyword"), "keyword", "left_semi")
-                    .groupBy("keyword").agg(F.count_distinct("anon_id").alias("users")))
+    top = rank_top(missing, k).checkpoint()
+    users = (words.join(top.select("keyword"), "keyword", "left_semi")
+                  .groupBy("keyword").agg(F.count_distinct("anon_id").alias("users")))
     return (top.join(users, "keyword")
                .select("rank", "keyword", "occurrences", "users"))
