@@ -21,8 +21,9 @@ from searchlens.session import shared_dir
 # broadcast job per step, and no size limit on the number of URLs.
 JOIN_HINT = "shuffle_hash"
 
-# Links held by one partition of the PageRank loop: the loop uses the
-# cluster's default parallelism, or more partitions for a larger graph.
+# Links held by one partition of the cached link tables of the iterative
+# jobs: they use the cluster's default parallelism, or more partitions for a
+# larger graph.
 LINKS_PER_PARTITION = 2_000_000
 
 
@@ -52,12 +53,18 @@ def query_clusters(log: DataFrame) -> DataFrame:
     ids = (edges.select("query").distinct().orderBy("query")
                 .withColumn("qid", F.monotonically_increasing_id()).checkpoint())
     links = edges.join(ids, "query").select("qid", "click_url").checkpoint()
+    # Two cached copies of the links, partitioned by query and by URL: a
+    # round then shuffles only labels and pre-aggregated minima, never the
+    # links themselves.  A lost cached partition is rebuilt from the checkpoint.
+    parts = max(spark.sparkContext.defaultParallelism, -(-links.count() // LINKS_PER_PARTITION))
+    by_query = links.repartition(parts, "qid").persist(StorageLevel.MEMORY_AND_DISK)
+    by_url = links.repartition(parts, "click_url").persist(StorageLevel.MEMORY_AND_DISK)
     labels = ids.select("qid", F.col("qid").alias("label"))
     while True:
-        url_labels = (links.join(labels.hint(JOIN_HINT), "qid")
-                           .groupBy("click_url").agg(F.min("label").alias("label")))
-        spread = (links.join(url_labels.hint(JOIN_HINT), "click_url")
-                       .groupBy("qid").agg(F.min("label").alias("label")))
+        url_labels = (by_query.join(labels.hint(JOIN_HINT), "qid")
+                              .groupBy("click_url").agg(F.min("label").alias("label")))
+        spread = (by_url.join(url_labels.hint(JOIN_HINT), "click_url")
+                        .groupBy("qid").agg(F.min("label").alias("label")))
         parents = spread.select(F.col("qid").alias("label"), F.col("label").alias("parent"))
         new_labels = (spread.join(parents.hint(JOIN_HINT), "label", "left")
                             .select("qid", F.least("label", F.coalesce("parent", "label")).alias("label"))
@@ -67,6 +74,8 @@ def query_clusters(log: DataFrame) -> DataFrame:
         labels = new_labels
         if changed == 0:
             break
+    by_query.unpersist()
+    by_url.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_queries"))
     names = ids.select(F.col("qid").alias("label"), F.col("query").alias("cluster_id"))
     return (labels.join(sizes, "label").join(names, "label").join(ids, "qid")
