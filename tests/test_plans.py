@@ -99,3 +99,13 @@ def test_session_marks_are_split_by_hour(spark, sf0001):
 def test_log_scan_reads_only_needed_columns(spark, sf0001):
     text = plan(lops.searches_per_day(search_log(spark, sf0001)))
     assert "ReadSchema: struct<query_time:timestamp_ntz>" in text
+
+
+def test_top_lists_count_users_only_for_kept_rows(spark, sf0001):
+    from searchlens.operators import coverage as cops
+    from searchlens.sources.tables import titles as read_titles_table
+    log = search_log(spark, sf0001)
+    for df in [lops.top_queries(log),
+               cops.unresolvable_top_keywords(log, stop_words(spark, sf0001), read_titles_table(spark, sf0001))]:
+        text = plan(df)
+        assert "LeftSemi" in text
