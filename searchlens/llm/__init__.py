@@ -6,3 +6,10 @@ repeated lines, licence scans, near-duplicate documents, exact top-k vector
 search, token counts, repetition-based quality rules, and mixing of sources.
 Nothing outside this package imports it.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Send the code of this package along with each job, so that workers need no copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

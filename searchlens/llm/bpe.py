@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlens.llm.common import read_table
+from searchlens.llm.common import built, read_table, share
 from searchlens.llm.merges import NEVER, merge_pairs
 
 def word_pattern(letter: str, digit: str, symbol: str) -> str:
@@ -202,7 +202,7 @@ class Codec:
 
     def __init__(self, spark: SparkSession, path: str):
         with open(path, encoding="utf-8") as file:
-            self.parts = spark.sparkContext.broadcast((file.read(), newer_letters(path)))
+            self.parts = share(spark, file.read(), newer_letters(path))
 
     def encode(self, docs: DataFrame, text: str = "text", tokens: str = "tokens") -> DataFrame:
         """``docs`` with the token ids of column ``text`` as the array column ``tokens``.
@@ -214,7 +214,7 @@ class Codec:
         docs = docs.drop(tokens)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            codec = ByteBpe(*parts.value)
+            codec = built(parts, ByteBpe)
             for batch in batches:
                 for part in _slices(batch, text):
                     found = codec.encode(part.column(text).to_pylist())
@@ -230,13 +230,11 @@ class Codec:
     def decode(self, tokens: str = "tokens"):
         """A column: the text of an array of token ids; empty for null."""
         parts = self.parts
-        state: dict[str, ByteBpe] = {}
 
         @F.arrow_udf("string")
         def run(ids: pa.Array) -> pa.Array:
-            if "codec" not in state:
-                state["codec"] = ByteBpe(*parts.value)
-            return pa.array([state["codec"].decode(x.values.to_numpy().tolist() if x.is_valid else [])
+            codec = built(parts, ByteBpe)
+            return pa.array([codec.decode(x.values.to_numpy().tolist() if x.is_valid else [])
                              for x in ids], pa.string())
 
         return run(tokens)

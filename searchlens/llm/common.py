@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.session import shared_dir
@@ -18,6 +22,19 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def share(spark: SparkSession, *parts: Any) -> Broadcast:
+    """Broadcast ``parts``, small files read on the driver, for use with ``built``."""
+    return spark.sparkContext.broadcast({"parts": parts})
+
+
+def built(shared: Broadcast, make: Callable[..., Any]) -> Any:
+    """``make(*parts)``, made once in each worker process and kept with the broadcast value between tasks."""
+    held = shared.value
+    if "made" not in held:
+        held["made"] = make(*held["parts"])
+    return held["made"]
+
+
 def text_bytes(text: str | None) -> bytes:
     """UTF-8 bytes of a text; none for null.
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlens.llm.common import read_table
+from searchlens.llm.common import built, read_table, share
 from searchlens.llm.merges import merge_pairs
 
 CHUNK = re.compile(" *[^ \n]+| +")
@@ -144,14 +144,12 @@ def token_counter(spark: SparkSession, model_path: str):
     need no copy of their own.
     """
     with open(model_path, "rb") as file:
-        model = spark.sparkContext.broadcast(file.read())
-    state: dict[str, PieceCounter] = {}
+        model = share(spark, file.read())
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        if "counter" not in state:
-            state["counter"] = PieceCounter(model.value)
-        return pa.array([n for part in slices(texts) for n in state["counter"].count(part)], pa.int64())
+        counter = built(model, PieceCounter)
+        return pa.array([n for part in slices(texts) for n in counter.count(part)], pa.int64())
 
     return count
 
