@@ -16,7 +16,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A busy id is spread over tasks: minima are taken before each shuffle, and
     joins may split its rows.
     """
-    both = cut(edges.union(edges.select("b", "a")).distinct())
+    ordered = edges.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).where(
+        "low < high").distinct()
+    # Tie each id, and all its smaller neighbours, to the smallest of these.  That keeps
+    # the components, and turns a group whose ids have many common neighbours into few edges.
+    smallest = ordered.groupBy(F.col("high").alias("of")).agg(F.min("low").alias("smallest"))
+    tied = ordered.join(smallest, F.col("high") == F.col("of"))
+    few = tied.select(F.explode(F.array("low", "high")).alias("a"), F.col("smallest").alias("b")).where("a != b").distinct()
+    both = cut(few.union(few.select("b", "a")))
     labels = cut(both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("component"))
                  .withColumn("component", F.least("id", "component")))
     while True:
