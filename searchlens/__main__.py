@@ -11,7 +11,9 @@ prints the job names.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
+from collections.abc import Callable
 
 from searchlens.plans import JOBS
 from searchlens.session import build_session
@@ -31,7 +33,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in JOBS or not args.data_dir or not args.output:
         parser.error("give a known job, a data folder and an output folder")
-    params = dict(_parameter(item) for item in args.set)
+    params = dict(_parameter(JOBS[args.job], item) for item in args.set)
     spark = build_session()
     result = JOBS[args.job](spark, args.data_dir, **params)
     result.write.mode("errorifexists").parquet(args.output)
@@ -40,14 +42,14 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
-def _parameter(item: str) -> tuple[str, object]:
+def _parameter(job: Callable, item: str) -> tuple[str, object]:
+    """``NAME=VALUE`` with the value in the type of the job's default for it (text without one)."""
     name, _, text = item.partition("=")
-    for convert in (int, float):
-        try:
-            return name, convert(text)
-        except ValueError:
-            pass
-    return name, text
+    declared = inspect.signature(job).parameters.get(name)
+    if declared is None:
+        raise SystemExit(f"{job.__name__} has no parameter {name!r}")
+    default = declared.default
+    return name, type(default)(text) if type(default) in (int, float) else text
 
 
 if __name__ == "__main__":

@@ -61,21 +61,28 @@ def parse_time(text: Column | str) -> Column:
 
 
 # Regular expression of LOG_TIME_FORMAT, one group per field.
-TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 
 
 def format_time(ts: Column | str) -> Column:
     """A zone-less timestamp as ``yyyy-MM-dd HH:mm:ss``."""
-    return F.date_format(_col(ts), LOG_TIME_FORMAT)
+    # Via text, which no session time zone can shift; fractions of a second are cut off.
+    return F.substring(_col(ts).cast("string"), 1, len(LOG_TIME_FORMAT))
+
+
+def parse_whole(text: Column | str, kind: str) -> Column:
+    """An optional minus sign and digits as a number of type ``kind``; NULL for anything else."""
+    value = _col(text)
+    return F.when(value.rlike(r"\A-?[0-9]+\z"), value.try_cast(kind))
 
 
 def parsed_log_columns(line: Column | str) -> list[Column]:
     """The five typed search-log columns parsed from one raw line."""
     parts = fields(line)
     return [
-        field(parts, 1).try_cast("bigint").alias("anon_id"),
+        parse_whole(field(parts, 1), "bigint").alias("anon_id"),
         field(parts, 2).alias("query"),
         parse_time(field(parts, 3)).alias("query_time"),
-        field(parts, 4).try_cast("int").alias("item_rank"),
+        parse_whole(field(parts, 4), "int").alias("item_rank"),
         field(parts, 5).alias("click_url"),
     ]

@@ -102,7 +102,7 @@ def click_transitions(log: DataFrame) -> DataFrame:
 
 
 def url_rank(log: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-             max_iterations: int = 400, check_every: int = 5) -> DataFrame:
+             check_every: int = 5) -> DataFrame:
     """Stationary PageRank of clicked URLs over the click-transition graph.
 
     A walker follows an out-edge with probability proportional to its
@@ -115,10 +115,13 @@ def url_rank(log: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     scaled to sum 1.  That iteration needs no global sum per step, so steps
     are chained lazily, ``check_every`` at a time, as plain joins and
     aggregations; after each block the scores are checkpointed and the loop
-    stops once the block changed them by less than ``tolerance`` (L1).
+    stops once the block changed them by less than ``tolerance`` (L1).  Each
+    step shrinks the error by ``damping``, so any damping below 1 gets there.
     Blocks are kept short because planning a long chain of steps over cached
     inputs costs more than the extra checkpoints.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1")
     spark = log.sparkSession
     shared_dir(spark)
     nodes = (log.where(F.col("click_url").isNotNull() & F.col("query_time").isNotNull())
@@ -149,13 +152,11 @@ def url_rank(log: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
             "node", (jump + F.coalesce("inflow", F.lit(0.0))).alias("score"))
 
     scores = nodes.select("node", jump.alias("score"))
-    done = 0
-    while done < max_iterations:
+    while True:
         start = scores
-        for _ in range(min(check_every, max_iterations - done)):
+        for _ in range(check_every):
             scores = step(scores)
         scores = scores.checkpoint()
-        done += check_every
         delta = (scores.join(start.withColumnRenamed("score", "old"), "node")
                        .agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0])
         if delta is not None and delta < tolerance:

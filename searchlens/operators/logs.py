@@ -199,17 +199,12 @@ def robot_users(log: DataFrame, max_per_hour: int = 60) -> DataFrame:
     Returns the peak hourly row count, the earliest hour with it, and all
     rows of the user (including rows without a time).
     """
-    hourly = (log.where(F.col("query_time").isNotNull())
-                 .groupBy("anon_id", hour_start("query_time").alias("hour"))
-                 .agg(_rows().alias("rows")))
-    busy = hourly.where(F.col("rows") > max_per_hour)
-    peak = busy.groupBy("anon_id").agg(F.max("rows").alias("peak_rows"))
-    peak_hour = (busy.join(peak, "anon_id")
-                     .where(F.col("rows") == F.col("peak_rows"))
-                     .groupBy("anon_id", "peak_rows").agg(F.min("hour").alias("peak_hour")))
-    totals = (log.join(peak_hour.select("anon_id"), "anon_id", "left_semi")
-                 .groupBy("anon_id").agg(_rows().alias("total_rows")))
-    return peak_hour.join(totals, "anon_id").select("anon_id", "peak_rows", "peak_hour", "total_rows")
+    hourly = log.groupBy("anon_id", hour_start("query_time").alias("hour")).agg(_rows().alias("rows"))
+    # Most rows first, then the earliest hour; rows without a time only add to the total.
+    busiest = F.min(F.when(F.col("hour").isNotNull(), F.struct((-F.col("rows")).alias("less"), "hour")))
+    users = hourly.groupBy("anon_id").agg(busiest.alias("peak"), F.sum("rows").alias("total_rows"))
+    return users.where(-F.col("peak.less") > max_per_hour).select(
+        "anon_id", (-F.col("peak.less")).alias("peak_rows"), F.col("peak.hour").alias("peak_hour"), "total_rows")
 
 
 def top_queries(log: DataFrame, k: int = 100) -> DataFrame:

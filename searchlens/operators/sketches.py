@@ -19,9 +19,9 @@ from searchlens.operators.logs import clicks
 from searchlens.session import shared_dir
 
 # Sketch precision (log2 of registers).  Relative standard error is about
-# 1.04 / sqrt(2^lg_k): 0.4% at 16, 1.6% at 12.
+# 1.04 / sqrt(2^lg_k): 0.4% at 16, 0.8% at 14.
 DAILY_USERS_LG_K = 16
-URL_USERS_LG_K = 12
+URL_USERS_LG_K = 14
 
 
 def approx_distinct(column: str, lg_k: int):
@@ -40,8 +40,8 @@ def approx_popular_urls(log: DataFrame, min_users: int = 10,
                         lg_k: int = URL_USERS_LG_K) -> DataFrame:
     """URLs whose estimated number of distinct clicking users is at least ``min_users``.
 
-    Below a few thousand users a sketch holds an exact list of 26-bit
-    hashes, so counts near the threshold are exact in practice.
+    A sketch of few values keeps a list of their hashes, so counts near a
+    small threshold are exact in practice.
     """
     return (clicks(log).groupBy("click_url")
                        .agg(approx_distinct("anon_id", lg_k).alias("users"))

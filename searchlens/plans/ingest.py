@@ -3,7 +3,8 @@
 The typed log table lives in one folder:
 
 * ``rows/batch=<name>/``  Parquet rows; ``batch`` is ``history`` for rows
-  that were already in the log, otherwise the delivered file they came from
+  that were already in the log, otherwise ``file-`` and the name of the
+  delivered file they came from, so that no file name can mean the history
 * ``loaded/``             one row per delivered file whose rows are in place
 
 Appending a delivery skips files already recorded in ``loaded``, writes the
@@ -105,7 +106,7 @@ def write_delivery_rows(lines: DataFrame, table: str) -> DataFrame:
     new_files = new.select("file_name").distinct()
     if new_files.isEmpty():
         return new_files
-    rows = parse_log_lines(new, keep=["file_name"]).withColumnRenamed("file_name", "batch")
+    rows = parse_log_lines(new, keep=["file_name"]).withColumn("batch", F.concat(F.lit("file-"), "file_name"))
     # Rebalance on the file: adaptive execution splits a file holding a large
     # share of the delivery over several writers and merges small files'
     # rows, so each folder gets a few well-sized files.

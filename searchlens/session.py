@@ -33,6 +33,8 @@ def build_session(master: str | None = None, app_name: str = "searchlens",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # Iterative jobs checkpoint every round; remove rounds nothing refers to any more.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Streaming state (distinct users per URL, open sessions, hourly
         # counts) can outgrow executor memory; RocksDB keeps it on local
         # disk and checkpoints it incrementally.

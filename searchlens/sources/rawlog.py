@@ -11,6 +11,7 @@ from searchlens.functions.parse import (
     is_blank,
     is_header,
     parse_time,
+    parse_whole,
     parsed_log_columns,
     strip_carriage_return,
 )
@@ -93,6 +94,6 @@ def line_issue(line_column: str = "line") -> F.Column:
              .when(is_header(text), "header")
              .when(F.size(parts) < 3, "short")
              .when(time_text.isNull() | parse_time(time_text).isNull(), "bad_time")
-             .when(rank_text.isNotNull() & rank_text.try_cast("int").isNull(), "bad_rank")
+             .when(rank_text.isNotNull() & parse_whole(rank_text, "int").isNull(), "bad_rank")
              .when(F.size(parts) > 5, "extra_fields")
              .otherwise("ok"))
