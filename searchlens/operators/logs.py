@@ -154,6 +154,15 @@ def host_popularity(log: DataFrame) -> DataFrame:
                     F.count_distinct("click_url").alias("urls")))
 
 
+def host_daily_clicks(log: DataFrame) -> DataFrame:
+    """Clicks and distinct users per web host and day; clicks without a time form a NULL date."""
+    return (log.where(F.col("click_url").isNotNull())
+               .select(url_host("click_url").alias("host"), date_part("query_time").alias("click_date"), "anon_id")
+               .where(F.col("host") != "")
+               .groupBy("host", "click_date")
+               .agg(_rows().alias("clicks"), F.count_distinct("anon_id").alias("users")))
+
+
 def query_url_click_pairs(log: DataFrame) -> DataFrame:
     """Per (query, clicked URL): rows, distinct users and mean clicked rank."""
     return (log.where(F.col("query").isNotNull() & F.col("click_url").isNotNull())

@@ -15,7 +15,7 @@ JOBS = {
         logs.daily_outcome_shares, logs.click_rank_distribution, logs.hourly_search_profile,
         logs.daily_active_users, logs.query_length_distribution, logs.duplicate_log_rows,
         logs.dedupe_search_log, logs.url_click_stats, logs.host_popularity,
-        logs.query_url_click_pairs, logs.user_activity_summary, logs.new_users_per_day,
+        logs.query_url_click_pairs, logs.host_daily_clicks, logs.user_activity_summary, logs.new_users_per_day,
         logs.robot_users, logs.top_queries, logs.query_prefix_completions,
         logs.partition_search_log_by_day, logs.export_search_log_tsv,
         keywords.keyword_counts, keywords.top_keywords, keywords.ranked_keyword_file,
@@ -33,7 +33,7 @@ JOBS = {
         index.conjunctive_title_search, index.top_keyword_article_counts,
         index.lookup_hit_rate_per_day,
         coverage.resolvable_searches, coverage.resolvable_search_share,
-        coverage.daily_resolvable_share, coverage.unresolvable_top_keywords,
+        coverage.daily_resolvable_share, coverage.match_query_words, coverage.unresolvable_top_keywords,
         ingest.ingest_log_lines, ingest.log_line_quality_report, ingest.merge_new_log_lines,
         sessions.user_sessions, sessions.session_length_distribution,
         sessions.query_reformulations,

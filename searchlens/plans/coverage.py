@@ -80,3 +80,15 @@ SELECT CAST(row_number() OVER (ORDER BY occurrences DESC, keyword) AS INTEGER) A
        keyword, occurrences, users
 FROM c ORDER BY occurrences DESC, keyword LIMIT 50
 """
+
+
+def match_query_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of every search, marked by whether some article title contains it."""
+    return ops.match_keywords(search_log(spark, data_dir), titles(spark, data_dir))
+
+
+MATCH_QUERY_WORDS_SQL = """
+WITH t AS (SELECT DISTINCT lower(unnest(string_split(split_part(title, chr(9), 1), '_'))) AS word FROM titles),
+w AS (SELECT *, lower(unnest(string_split(query, ' '))) AS keyword FROM search_log)
+SELECT w.*, keyword IN (SELECT word FROM t) AS matched FROM w WHERE keyword <> ''
+"""

@@ -171,6 +171,22 @@ FROM h WHERE host <> '' GROUP BY 1
 """
 
 
+def host_daily_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks and distinct users per web host and day, for host trends."""
+    return ops.host_daily_clicks(search_log(spark, data_dir))
+
+
+HOST_DAILY_CLICKS_SQL = """
+WITH h AS (
+  SELECT anon_id, CAST(query_time AS DATE) AS click_date,
+         regexp_replace(lower(split_part(regexp_replace(click_url, '^[hH][tT][tT][pP][sS]?://', ''), '/', 1)),
+                        '^www\\.', '') AS host
+  FROM search_log WHERE click_url IS NOT NULL)
+SELECT host, click_date, count(*) AS clicks, count(DISTINCT anon_id) AS users
+FROM h WHERE host <> '' GROUP BY 1, 2
+"""
+
+
 def query_url_click_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks, users and mean rank per (query, clicked URL)."""
     return ops.query_url_click_pairs(search_log(spark, data_dir))
