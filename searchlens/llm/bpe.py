@@ -17,6 +17,7 @@ from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -242,7 +243,7 @@ class Codec:
 
 def _slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows with about ``SLICE`` bytes of text each."""
-    sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+    sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
     run = np.cumsum(sizes) // SLICE
     cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(sizes)]
     for start, stop in zip(cuts, cuts[1:]):

@@ -1,4 +1,4 @@
-"""Exact pair merging: the reference algorithm behind byte-pair encoding."""
+"""Exact pair merging, the definition of byte-pair encoding."""
 
 from __future__ import annotations
 
