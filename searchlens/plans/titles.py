@@ -62,7 +62,7 @@ w AS (SELECT unnest(list_filter(string_split(title, '_'), lambda x: x <> '')) AS
 
 
 def initial_letter_histogram_sample_50(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First-character histogram over a seeded sample of 50 titles, the smallest published size."""
+    """First-character histogram over a seeded sample of 50 titles."""
     return initial_letter_histogram_sample(spark, data_dir, n=50)
 
 
