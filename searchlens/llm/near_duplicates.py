@@ -3,17 +3,22 @@
 1.  Each document's set of word shingles gets a signature.  A coordinate of it
     holds the minima of ``ROWS`` hash functions; two sets of similarity s agree on
     it with probability s ** ROWS.
-2.  Documents are posted under each pair of coordinate and value.  The members of a
-    list are tied to its first document only, so a list of any length gives as
-    many rows as it has members.  Tied documents form families, outside of which
-    no two sets can be linked, but for a chance near one in ten million a link.
-3.  Families are dealt out in small blocks, and every two blocks of a family meet in one
-    task.  It counts on how many coordinates two signatures agree, skips pairs
-    below ``LEAST_MATCHES``, and confirms the rest on the full sets.  A task
-    reports just enough links to connect what belongs together.
-4.  The connected components of these links are the groups of near duplicates.
-
-Equal sets are reduced to one representative before step 2.
+2.  Documents are posted under each pair of coordinate and value.  A pair worth
+    confirming agrees on ``LEAST_MATCHES`` coordinates, so each document can skip its
+    ``LEAST_MATCHES - 1`` longest lists: what is left of the two still meets.  That
+    clears the lists of passages that many otherwise different texts share.
+3.  The members of a list are tied to its first document only, so a list of any length
+    gives as many rows as it has members.  Tied documents form families.
+4.  Families are dealt out in small blocks.  First every block meets the family's first
+    one, which joins most of a group of copies at a cost that grows with its size
+    alone.  Then only the documents left outside the family's largest group meet the
+    blocks they have not met.  A meeting counts on how many coordinates two signatures
+    agree, skips pairs below ``LEAST_MATCHES``, confirms the rest on the full sets,
+    and reports just enough links to connect what belongs together.
+5.  The connected components of these links are the groups of near duplicates.
+
+A link of similarity 0.8 is missed with a chance of 3 in 100,000, one of 0.85 with 4 in
+100 million.  Equal sets are reduced to one representative before step 2.
 """
 
 from __future__ import annotations
@@ -22,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -32,7 +37,7 @@ from searchlens.llm.components import connected_components
 COORDINATES = 40
 ROWS = 5
 #: A pair is confirmed if its signatures agree on at least this many coordinates.
-LEAST_MATCHES = 1
+LEAST_MATCHES = 3
 #: Aimed-at size of a block of a family: documents, and shingles in all.
 BLOCK_DOCS = 96
 BLOCK_SHINGLES = 200_000
@@ -144,7 +149,7 @@ def spanning_links(links: np.ndarray) -> Iterator[tuple[int, int]]:
 
 
 def _confirm(percent: int):
-    """Grouped Arrow step: the documents of two blocks of a family to links ``a, b``."""
+    """Grouped Arrow step: the documents of one meeting to links ``a, b``."""
 
     def run(table: pa.Table) -> pa.Table:
         ids = table.column("doc_id").to_numpy()
@@ -172,6 +177,56 @@ def _shingle_bytes(words: int):
     return run
 
 
+def _families(sets: DataFrame) -> DataFrame:
+    """``id, component`` of the documents that may have links, from ``doc_id, signature``."""
+    posts = sets.select("doc_id", F.explode("signature").alias("value"))
+    lists = posts.groupBy("value").agg(F.count("*").alias("size")).where("size > 1")
+    longest_first = Window.partitionBy("doc_id").orderBy(F.desc("size"), F.desc("value"))
+    kept = cut(posts.join(lists, "value").withColumn("place", F.row_number().over(longest_first))
+               .where(F.col("place") >= LEAST_MATCHES).select("doc_id", "value"))
+    heads = kept.groupBy("value").agg(F.min("doc_id").alias("head"))
+    return connected_components(kept.join(heads, "value").where(F.col("doc_id") != F.col("head")).select(
+        F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct())
+
+
+def _n_blocks() -> Column:
+    """Aggregate: the blocks that a number of documents needs."""
+    return F.greatest(F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+
+
+def _block(n_blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col(n_blocks)).cast("int")
+
+
+def _links(members: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect each group, from ``doc_id, family, n_shingles, signature, shingles``."""
+    confirm = lambda df, *keys: df.select("doc_id", "signature", "shingles", "family", *keys).groupBy(
+        "family", *keys).applyInArrow(_confirm(percent), "a long, b long")
+    upto = lambda first, n: F.sequence(first, F.col(n) - 1)
+    blocks = members.groupBy("family").agg(_n_blocks().alias("n_blocks"))
+    placed = members.join(blocks, "family").withColumn("block", _block("n_blocks"))
+    # The first block goes to all others, or stays alone if there are none.
+    links = cut(confirm(placed.withColumn("meeting", F.explode(F.when(
+        F.col("block") == 0, upto(F.least(F.lit(1), F.col("n_blocks") - 1), "n_blocks")).otherwise(F.array("block")))),
+        "meeting"))
+
+    # In families of up to two blocks all have met.  In others, the largest group need not meet itself again.
+    groups = connected_components(links)
+    large = placed.where("n_blocks > 2").join(groups, F.col("doc_id") == F.col("id"), "left").withColumn(
+        "group", F.coalesce("component", "doc_id")).drop("id", "component")
+    largest = large.groupBy("family", "group").agg(F.count("*").alias("size")).groupBy("family").agg(
+        F.max(F.struct("size", "group")).alias("largest")).select("family", F.col("largest.group").alias("largest"))
+    large = large.join(largest, "family").withColumn("outside", F.col("group") != F.col("largest"))
+    rest = large.where("outside").groupBy("family").agg(_n_blocks().alias("n_outside"))
+    # Blocks of outsiders count from 0 up, those of the largest group from -1 down.
+    own = F.when(F.col("outside"), _block("n_outside")).otherwise(-1 - F.col("block"))
+    every = F.when(F.col("outside"), F.sequence(-F.col("n_blocks"), F.col("n_outside") - 1)).otherwise(
+        upto(F.lit(0), "n_outside"))
+    meetings = large.join(rest, "family").withColumn("own", own).withColumn("other", F.explode(every))
+    return links.union(confirm(meetings.withColumn("one", F.least("own", "other")).withColumn(
+        "two", F.greatest("own", "other")), "one", "two"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
 
@@ -189,25 +244,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     firsts = cut(filled.groupBy(*whole).agg(F.min("doc_id").alias("first")))
 
     unique = filled.join(firsts.select(F.col("first").alias("doc_id"), *whole), ["doc_id", *whole], "left_semi")
-    posts = unique.select("doc_id", F.explode("signature").alias("value"))
-    lists = posts.groupBy("value").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where(
-        F.col("head") != F.col("last")).drop("last")
-    ties = posts.join(lists, "value").where(F.col("doc_id") != F.col("head")).select(
-        F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
-    families = connected_components(ties)
-
-    members = cut(unique.join(families.withColumnRenamed("id", "doc_id"), "doc_id").select(
+    members = cut(unique.join(_families(unique).withColumnRenamed("id", "doc_id"), "doc_id").select(
         "doc_id", "n_shingles", "signature", F.col("component").alias("family")))
-    blocks = members.groupBy("family").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("n_blocks"))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("n_blocks")).cast("int")
-    texts = docs.select("doc_id", "text").join(members, "doc_id").withColumn(
-        "shingles", _shingle_bytes(words)("text")).drop("text", "n_shingles")
-    meetings = texts.join(blocks, "family").withColumn("block", block).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).select(
-        "doc_id", "signature", "shingles", "family",
-        F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
-    links = meetings.groupBy("family", "one", "two").applyInArrow(_confirm(percent), "a long, b long")
+    links = _links(cut(docs.select("doc_id", "text").join(members, "doc_id").withColumn(
+        "shingles", _shingle_bytes(words)("text")).drop("text")), percent)
 
     # Equal sets under different ids, and one id with several sets, are links as well.
     copies = filled.join(firsts, whole).where(F.col("doc_id") != F.col("first")).select(

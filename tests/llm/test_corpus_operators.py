@@ -80,6 +80,21 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_a_large_group_of_near_copies_equals_brute_force(spark):
+    """Enough altered copies of one text for several blocks, some too far from most others, among texts that share a passage."""
+    draw = random.Random(8)
+    base, passage = ([f"{name}{i}" for i in range(60)] for name in "wp")
+    texts: dict[int, str | None] = {}
+    for i in range(400):
+        if i % 8:
+            words = [w if draw.random() > draw.choice([.01, .04, .08]) else f"x{draw.randrange(9999)}" for w in base]
+        else:
+            words = passage + [f"y{draw.randrange(9999)}" for _ in range(draw.choice([3, 40]))]
+        texts[(i * 37) % 400] = " ".join(words)
+    found = near_duplicates(spark.createDataFrame([*texts.items()], "doc_id long, text string"), 2).collect()
+    assert {r.doc_id: r.component_id for r in found} == brute_groups(texts, 2, 80)
+
+
 def test_components_of_chains_stars_and_pairs(spark):
     edges = [(i, i + 1) for i in range(100, 140)] + [(5, i) for i in range(10, 40)] + [(9, 8), (7, 7)]
     found = {r.id: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
