@@ -14,7 +14,7 @@ from searchlens.operators import index as ops
 from searchlens.operators.keywords import keyword_counts, rank_top, top_keywords
 from searchlens.plans.common import store
 from searchlens.session import new_output_path, shared_dir
-from searchlens.sources.keyed import bulk_load, merge_keyed, write_keyed
+from searchlens.sources.keyed import merge_keyed, scan_table, write_keyed
 from searchlens.sources.tables import (
     lookup_requests,
     search_log,
@@ -38,8 +38,9 @@ p AS (SELECT DISTINCT article_id,
 def build_content_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every distinct title an MD5 id and store them as a keyed table."""
     content = ops.build_content(titles(spark, data_dir))
-    return bulk_load(content, new_output_path(spark, "content"), "article_id",
-                     cluster_by=["article_id"]).select("article_id", "title")
+    path = new_output_path(spark, "content")
+    write_keyed(content, path, ["article_id"])  # distinct titles have distinct ids
+    return scan_table(spark, path, ["article_id", "title"])
 
 
 BUILD_CONTENT_TABLE_SQL = f"""
@@ -51,9 +52,9 @@ SELECT article_id, title FROM a
 def build_keyword_index(spark: SparkSession, data_dir: str, lowercase: bool = False) -> DataFrame:
     """Build the inverted index from title keywords to article ids, stored by keyword."""
     index = ops.build_index(ops.build_content(titles(spark, data_dir)), lowercase)
-    name = "folded_index" if lowercase else "index"
-    return bulk_load(index, new_output_path(spark, name), "posting_id",
-                     cluster_by=["keyword", "article_id"]).select(*ops.INDEX_COLUMNS)
+    path = new_output_path(spark, "folded_index" if lowercase else "index")
+    write_keyed(index, path, ["keyword", "article_id"])  # an article has each of its words once
+    return scan_table(spark, path, ops.INDEX_COLUMNS)
 
 
 BUILD_KEYWORD_INDEX_SQL = f"""
