@@ -78,7 +78,8 @@ def query_clusters(log: DataFrame) -> DataFrame:
     by_url.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_queries"))
     names = ids.select(F.col("qid").alias("label"), F.col("query").alias("cluster_id"))
-    return (labels.join(sizes, "label").join(names, "label").join(ids, "qid")
+    # One row per cluster first, so the queries of a giant cluster meet its label in one join only.
+    return (labels.join(sizes.join(names, "label"), "label").join(ids, "qid")
                   .select("query", "cluster_id", "cluster_queries"))
 
 
