@@ -29,8 +29,8 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from searchlens.llm.common import cut, read_table, text_bytes
 from searchlens.llm.components import connected_components
 
-COORDINATES = 40
-ROWS = 5
+COORDINATES = 64
+ROWS = 7
 #: A pair is confirmed if its signatures agree on at least this many coordinates.
 LEAST_MATCHES = 1
 #: Aimed-at size of a block of a family: documents, and shingles in all.
