@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchlens.functions.text import date_part, query_words
+from searchlens.functions.text import date_part, query_words, title_words
 from searchlens.operators.index import title_word_set
 from searchlens.operators.keywords import rank_top, remove_stopwords
 from searchlens.operators.logs import share_of_total
@@ -50,6 +50,48 @@ def query_resolvability(log: DataFrame, titles: DataFrame) -> DataFrame:
                  .groupBy("query").agg(F.bool_or(F.col("_title").isNotNull()).alias("resolvable")))
 
 
+def _without_one(word: str) -> F.Column:
+    """Every ``(position, rest)`` of ``word`` with the character at that position taken out."""
+    return F.transform(F.sequence(F.lit(1), F.length(word)), lambda i: F.struct(
+        i.alias("at"), F.concat(F.substr(word, F.lit(1), i - 1), F.substr(word, i + 1)).alias("rest")))
+
+
+def _slips(word: str, whole: str, shorter: str) -> F.Column:
+    """Keys under which two words meet that are one typing error apart.
+
+    A replaced character leaves the same rest at the same position.  An inserted or
+    deleted one turns one word into the other's rest, so search words and title
+    words give ``whole`` and ``shorter`` the opposite marks.  Keys are hashed to keep
+    those of long words small.
+    """
+    rests = _without_one(word)
+    keys = F.concat(F.array(F.concat(F.lit(whole), F.col(word))),
+                    F.transform(rests, lambda r: F.concat(F.lit(shorter), r["rest"])),
+                    F.transform(rests, lambda r: F.concat(r["at"].cast("string"), F.lit(":"), r["rest"])))
+    return F.explode(F.array_distinct(F.transform(keys, F.md5)))
+
+
+def spelling_suggestions(log: DataFrame, titles: DataFrame) -> DataFrame:
+    """For searched words that no title has, the most common title word one typing error away.
+
+    One error is a character inserted, deleted or replaced.  Of the title words that
+    share a key only the best is kept before the join, so common keys make no pairs.
+    """
+    title_counts = (titles.select("title").distinct()
+                    .select(F.explode(F.array_distinct(title_words(lowercase=True))).alias("word"))
+                    .groupBy("word").agg(F.count(F.lit(1)).alias("articles")))
+    searched = (log.select(F.explode(query_words(lowercase=True)).alias("keyword"))
+                .groupBy("keyword").agg(F.count(F.lit(1)).alias("occurrences")))
+    unknown = searched.join(title_counts, F.col("keyword") == F.col("word"), "left_anti")
+    # Smallest first: most articles, then binary order of the words.
+    best = F.min(F.struct((-F.col("articles")).alias("rank"), F.col("word"))).alias("best")
+    candidates = title_counts.select("word", "articles", _slips("word", "+", "-").alias("key")).groupBy("key").agg(best)
+    return (unknown.select("keyword", "occurrences", _slips("keyword", "-", "+").alias("key")).join(candidates, "key")
+            .groupBy("keyword", "occurrences").agg(F.min("best").alias("best"))
+            .select("keyword", "occurrences", F.col("best.word").alias("suggestion"),
+                    (-F.col("best.rank")).alias("articles")))
+
+
 def resolvable_searches(log: DataFrame, titles: DataFrame) -> DataFrame:
     """Each distinct search row with at least one word, flagged ``resolvable``."""
     rows = log.select(*LOG_COLUMNS).distinct()

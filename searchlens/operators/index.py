@@ -67,6 +67,26 @@ def lookup_keywords(index: DataFrame, requests: DataFrame) -> DataFrame:
     return wanted.join(postings, "keyword").select(*requests.columns, "article_id")
 
 
+def search_titles(index: DataFrame, content: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per distinct requested keyword and article having it: the title and the number of requests."""
+    asked = requests.groupBy("keyword").agg(F.count(F.lit(1)).alias("requests"))
+    return lookup_keywords(index, asked).join(content, "article_id").select(
+        "keyword", "article_id", "title", "requests")
+
+
+def title_demand(log: DataFrame, titles: DataFrame) -> DataFrame:
+    """Per article, how many searches and users spell its title, whatever the case and repeated separators.
+
+    Searches are summed per name and user before the shuffle, so a name that many
+    ask for reaches its task as one row per user at most.
+    """
+    names = log.select("anon_id", F.array_join(query_words(lowercase=True), " ").alias("name")).where("name != ''")
+    asked = (names.groupBy("name", "anon_id").agg(F.count(F.lit(1)).alias("n"))
+                  .groupBy("name").agg(F.sum("n").alias("searches"), F.count("anon_id").alias("users")))
+    articles = build_content(titles).withColumn("name", F.array_join(title_words(lowercase=True), " "))
+    return articles.join(asked, "name").select("article_id", "title", "searches", "users")
+
+
 def posting_lists(index: DataFrame) -> DataFrame:
     """Per keyword: number of articles and their ids, distinct and sorted."""
     return (index.groupBy("keyword")

@@ -252,3 +252,22 @@ def query_prefix_completions(log: DataFrame, k: int = 5, prefix_length: int = 3)
     return (ranked.withColumn("rank", F.row_number().over(order).cast("int"))
                   .where(F.col("rank") <= k)
                   .select("prefix", "rank", "query", "users"))
+
+
+def _shared_values(log: DataFrame, column: str, min_users: int) -> DataFrame:
+    """Values of ``column`` that at least ``min_users`` distinct users have."""
+    return (log.where(F.col(column).isNotNull()).select(column, "anon_id").distinct()
+               .groupBy(column).agg(F.count("anon_id").alias("_users"))
+               .where(F.col("_users") >= min_users).select(column))
+
+
+def shareable_rows(log: DataFrame, min_users: int = 10) -> DataFrame:
+    """The log without users and times of day, reduced to what at least ``min_users`` users share.
+
+    Rows whose query fewer users have are left out; a URL that fewer users clicked
+    becomes null.  Values compare exactly, and repeated rows stay.
+    """
+    urls = _shared_values(log, "click_url", min_users).select(F.col("click_url").alias("shared_url"))
+    rows = log.join(_shared_values(log, "query", min_users), "query", "left_semi")
+    return rows.join(urls, F.col("click_url") == F.col("shared_url"), "left").select(
+        "query", date_part("query_time").alias("search_date"), "item_rank", F.col("shared_url").alias("click_url"))

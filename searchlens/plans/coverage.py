@@ -92,3 +92,8 @@ WITH t AS (SELECT DISTINCT lower(unnest(string_split(split_part(title, chr(9), 1
 w AS (SELECT *, lower(unnest(string_split(query, ' '))) AS keyword FROM search_log)
 SELECT w.*, keyword IN (SELECT word FROM t) AS matched FROM w WHERE keyword <> ''
 """
+
+
+def keyword_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every searched word that no title contains, the likeliest title word one typing error away."""
+    return ops.spelling_suggestions(search_log(spark, data_dir), titles(spark, data_dir))

@@ -14,9 +14,10 @@ from searchlens.operators import index as ops
 from searchlens.operators.keywords import keyword_counts, rank_top, top_keywords
 from searchlens.plans.common import store
 from searchlens.session import new_output_path, shared_dir
-from searchlens.sources.keyed import merge_keyed, scan_table, write_keyed
+from searchlens.sources.keyed import append_missing, merge_keyed, scan_table, write_keyed
 from searchlens.sources.tables import (
     lookup_requests,
+    ranked_keywords,
     search_log,
     stop_words,
     title_loads,
@@ -51,10 +52,15 @@ SELECT article_id, title FROM a
 
 def build_keyword_index(spark: SparkSession, data_dir: str, lowercase: bool = False) -> DataFrame:
     """Build the inverted index from title keywords to article ids, stored by keyword."""
+    return scan_table(spark, store_keyword_index(spark, data_dir, lowercase), ops.INDEX_COLUMNS)
+
+
+def store_keyword_index(spark: SparkSession, data_dir: str, lowercase: bool = False) -> str:
+    """Write the index of all titles to a new location and return it, for the look-up jobs to read."""
     index = ops.build_index(ops.build_content(titles(spark, data_dir)), lowercase)
     path = new_output_path(spark, "folded_index" if lowercase else "index")
     write_keyed(index, path, ["keyword", "article_id"])  # an article has each of its words once
-    return scan_table(spark, path, ops.INDEX_COLUMNS)
+    return path
 
 
 BUILD_KEYWORD_INDEX_SQL = f"""
@@ -74,7 +80,10 @@ SELECT md5(keyword || ',' || article_id) AS posting_id, keyword, article_id FROM
 """
 
 
-def _index(spark: SparkSession, data_dir: str, lowercase: bool = False) -> DataFrame:
+def _index(spark: SparkSession, data_dir: str, lowercase: bool = False, stored: str | None = None) -> DataFrame:
+    """The index stored at ``stored``, if given; otherwise built from the titles."""
+    if stored:
+        return scan_table(spark, stored, ops.INDEX_COLUMNS)
     return ops.build_index(ops.build_content(titles(spark, data_dir)), lowercase)
 
 
@@ -90,9 +99,12 @@ SELECT keyword, count(*) AS articles, list_sort(list(article_id)) AS article_ids
 
 
 def lookup_keyword(spark: SparkSession, data_dir: str,
-                   keyword: str | None = DEFAULT_LOOKUP_KEYWORD) -> DataFrame:
-    """All articles whose title has ``keyword`` as a word (exact, case-sensitive)."""
-    return ops.lookup_keyword(_index(spark, data_dir), keyword)
+                   keyword: str | None = DEFAULT_LOOKUP_KEYWORD, stored_index: str | None = None) -> DataFrame:
+    """All articles whose title has ``keyword`` as a word (exact, case-sensitive).
+
+    With the location of a ``stored_index`` no title is read: the scan skips to the keyword.
+    """
+    return ops.lookup_keyword(_index(spark, data_dir, stored=stored_index), keyword)
 
 
 LOOKUP_KEYWORD_SQL = f"""
@@ -101,10 +113,10 @@ SELECT keyword, article_id FROM p WHERE keyword = 'The'
 """
 
 
-def answer_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every look-up request against the title index in one pass."""
+def answer_lookup_requests(spark: SparkSession, data_dir: str, stored_index: str | None = None) -> DataFrame:
+    """Answer every look-up request against the title index, stored or built here, in one pass."""
     requests = lookup_requests(spark, data_dir).select("request_id", "keyword")
-    return ops.lookup_keywords(_index(spark, data_dir), requests)
+    return ops.lookup_keywords(_index(spark, data_dir, stored=stored_index), requests)
 
 
 ANSWER_LOOKUP_REQUESTS_SQL = f"""
@@ -114,11 +126,11 @@ SELECT r.request_id, r.keyword, p.article_id FROM lookup_requests r JOIN p ON p.
 
 
 def popular_keyword_lookup_draws(spark: SparkSession, data_dir: str, head: int = 5,
-                                 draws: int = 10, seed: int = 42) -> DataFrame:
+                                 draws: int = 10, seed: int = 42, stored_index: str | None = None) -> DataFrame:
     """Draw keywords from the most popular ones and write the articles of each draw."""
     shared_dir(spark)
     ranked = top_keywords(search_log(spark, data_dir), stop_words(spark, data_dir), head).checkpoint()
-    hits = ops.lookup_popular_sample(_index(spark, data_dir), ranked, head, draws, seed)
+    hits = ops.lookup_popular_sample(_index(spark, data_dir, stored=stored_index), ranked, head, draws, seed)
     return store(hits, "popular_keyword_lookup_draws")
 
 
@@ -166,19 +178,15 @@ SELECT DISTINCT md5(title) AS article_id, title FROM t WHERE title <> ''
 def update_keyword_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the postings of each title load into the existing keyword index.
 
-    Only the postings of a load's titles are computed; they are upserted by
-    ``posting_id``, so a title loaded again changes nothing.
+    Only the postings of a load's titles are computed, and only those that the
+    index lacks are written, so a title loaded again changes nothing.
     """
     loads = title_loads(spark, data_dir)
-    path = new_output_path(spark, "index")
-    write_keyed(_index(spark, data_dir), path, ["keyword", "article_id"])
+    path = store_keyword_index(spark, data_dir)
     for load_no in sorted(r["load_no"] for r in loads.select("load_no").distinct().collect()):
         postings = ops.build_index(ops.build_content(loads.where(F.col("load_no") == load_no)))
-        next_path = new_output_path(spark, "index")
-        write_keyed(merge_keyed(postings, "posting_id", spark.read.parquet(path)), next_path,
-                    ["keyword", "article_id"])
-        path = next_path
-    return spark.read.parquet(path).select(*ops.INDEX_COLUMNS)
+        append_missing(postings, path, ["keyword", "article_id"])
+    return scan_table(spark, path, ops.INDEX_COLUMNS)
 
 
 UPDATE_KEYWORD_INDEX_SQL = """
@@ -191,6 +199,64 @@ SELECT md5(keyword || ',' || article_id) AS posting_id, keyword, article_id FROM
 """
 
 
+def search_stored_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store articles and index, add later title loads to both, and answer the requests from them.
+
+    Gives each requested keyword's articles with their titles and the number of requests.
+    """
+    content, index = new_output_path(spark, "content"), store_keyword_index(spark, data_dir)
+    write_keyed(ops.build_content(titles(spark, data_dir)), content, ["article_id"])
+    loads = title_loads(spark, data_dir)
+    for load_no in sorted(r["load_no"] for r in loads.select("load_no").distinct().collect()):
+        add_titles(loads.where(F.col("load_no") == load_no), content, index)
+    return ops.search_titles(scan_table(spark, index), scan_table(spark, content), lookup_requests(spark, data_dir))
+
+
+def add_titles(load: DataFrame, content_path: str, index_path: str) -> None:
+    """Add a load of titles to a stored content table and its index; titles they hold change nothing."""
+    articles = ops.build_content(load)
+    append_missing(articles, content_path, ["article_id"])
+    append_missing(ops.build_index(articles), index_path, ["keyword", "article_id"])
+
+
+SEARCH_STORED_TITLES_SQL = """
+WITH t AS (SELECT split_part(title, chr(9), 1) AS title FROM titles
+           UNION SELECT split_part(title, chr(9), 1) FROM title_loads),
+p AS (SELECT DISTINCT title, unnest(string_split(title, '_')) AS keyword FROM t)
+SELECT keyword, md5(title) AS article_id, title, count(*) AS requests
+FROM lookup_requests JOIN p USING (keyword) WHERE keyword <> '' GROUP BY keyword, title
+"""
+
+
+def keyword_lookup_from_ranked_file(spark: SparkSession, data_dir: str, stored_index: str | None = None) -> DataFrame:
+    """The articles of every keyword in the saved ranked keyword file, from a stored index."""
+    path = stored_index or store_keyword_index(spark, data_dir)
+    return ops.lookup_keywords(_index(spark, data_dir, stored=path), ranked_keywords(spark, data_dir))
+
+
+KEYWORD_LOOKUP_FROM_RANKED_FILE_SQL = f"""
+WITH {_ARTICLES_CTE}
+SELECT line_no, keyword, article_id
+FROM (SELECT line_no, split_part(line, chr(9), 1) AS keyword FROM ranked_keywords) JOIN p USING (keyword)
+"""
+
+
+def article_title_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles that people search for by name: searches and users whose query spells the title."""
+    return ops.title_demand(search_log(spark, data_dir), titles(spark, data_dir))
+
+
+ARTICLE_TITLE_DEMAND_SQL = f"""
+WITH {_ARTICLES_CTE},
+n AS (SELECT article_id, title,
+             array_to_string(list_filter(string_split(lower(title), '_'), lambda x: x <> ''), ' ') AS name FROM a),
+q AS (SELECT anon_id, array_to_string(list_filter(string_split(lower(query), ' '), lambda x: x <> ''), ' ') AS name
+      FROM search_log)
+SELECT article_id, title, count(*) AS searches, count(DISTINCT anon_id) AS users
+FROM n JOIN q USING (name) WHERE name <> '' GROUP BY 1, 2
+"""
+
+
 def conjunctive_title_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the articles whose titles contain all its words, ignoring case."""
     requests = lookup_requests(spark, data_dir).select("request_id", "keyword")

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchlens.functions.parse import field, fields
+from searchlens.functions.text import date_part
 from searchlens.plans.common import store
 from searchlens.session import new_output_path
 from searchlens.sources.rawlog import line_issue, parse_log_lines
@@ -78,6 +80,27 @@ FROM f GROUP BY 1, 2
 """
 
 
+def daily_report(spark: SparkSession, delivery: str) -> DataFrame:
+    """Searches, successes and users per day of the raw log files at ``delivery``.
+
+    A line needs a user number, a valid time and, if it has a rank, a whole number
+    there.  Other lines are written to a folder of their own with the path of their
+    file.  Blank lines and headers are skipped, and a line ends with LF, CR or CRLF.
+    """
+    lines = spark.read.text(delivery).select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
+    accepted = "anon_id IS NOT NULL AND query_time IS NOT NULL AND (item_rank IS NOT NULL OR NOT has_rank)"
+    has_rank = field(fields("line"), 4).isNotNull().alias("has_rank")
+    judged = parse_log_lines(lines.select("*", has_rank), keep=["file_name", "line", "has_rank"])
+    store(judged.where(f"NOT ({accepted})").select("file_name", "line"), "daily_report_rejected")
+    rows = judged.where(accepted).withColumn("search_date", date_part("query_time"))
+    successful = F.col("has_rank") | F.col("click_url").isNotNull()
+    per_user = rows.groupBy("search_date", "anon_id").agg(
+        F.count(F.lit(1)).alias("searches"), F.count_if(successful).alias("successful"))
+    return store(per_user.groupBy("search_date").agg(
+        F.sum("searches").alias("searches"), F.sum("successful").alias("successful"),
+        F.count(F.lit(1)).alias("users")), "daily_report")
+
+
 def create_log_table(history: DataFrame, table: str) -> None:
     """Start a log table at ``table`` holding ``history`` as its first batch."""
     rows = history.select(*LOG_COLUMNS).withColumn("batch", F.lit(HISTORY_BATCH))

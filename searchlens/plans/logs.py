@@ -322,3 +322,16 @@ EXPORT_SEARCH_LOG_TSV_SQL = """
 SELECT anon_id, nullif(query, '') AS query, query_time, item_rank, nullif(click_url, '') AS click_url
 FROM search_log
 """
+
+
+def shareable_search_log(spark: SparkSession, data_dir: str, min_users: int = 10) -> DataFrame:
+    """Publish a log for others to study: no users, and only queries and URLs that many users share."""
+    return store(ops.shareable_rows(search_log(spark, data_dir), min_users), "shareable_search_log")
+
+
+SHAREABLE_SEARCH_LOG_SQL = """
+WITH q AS (SELECT query FROM search_log GROUP BY 1 HAVING count(DISTINCT anon_id) >= 10),
+u AS (SELECT click_url AS shared FROM search_log GROUP BY 1 HAVING count(DISTINCT anon_id) >= 10)
+SELECT query, CAST(query_time AS DATE) AS search_date, item_rank, shared AS click_url
+FROM search_log JOIN q USING (query) LEFT JOIN u ON click_url = shared
+"""

@@ -22,6 +22,7 @@ TITLES_SCHEMA = "title string"
 TITLE_LOADS_SCHEMA = "load_no int, title string"
 LOOKUP_REQUESTS_SCHEMA = "request_id bigint, keyword string, requested_at timestamp_ntz"
 STOP_WORDS_SCHEMA = "word string"
+RANKED_KEYWORDS_SCHEMA = "line_no bigint, line string"
 
 SCHEMAS = {
     "search_log": SEARCH_LOG_SCHEMA,
@@ -30,6 +31,7 @@ SCHEMAS = {
     "title_loads": TITLE_LOADS_SCHEMA,
     "lookup_requests": LOOKUP_REQUESTS_SCHEMA,
     "stop_words": STOP_WORDS_SCHEMA,
+    "ranked_keywords": RANKED_KEYWORDS_SCHEMA,
 }
 
 
@@ -94,6 +96,11 @@ def lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "lookup_requests")
 
 
+def ranked_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved ranked keyword file as ``line_no, keyword``: the text before any tab, counts left out."""
+    return read_table(spark, data_dir, "ranked_keywords").select("line_no", title_text("line").alias("keyword"))
+
+
 def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stop-word list as a clean set (see :func:`stop_word_set`)."""
     return stop_word_set(read_table(spark, data_dir, "stop_words"))

@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 from searchlens.session import build_session
 
-TABLES = ["search_log", "log_lines", "titles", "title_loads", "lookup_requests", "stop_words"]
+TABLES = ["search_log", "log_lines", "titles", "title_loads", "lookup_requests", "stop_words", "ranked_keywords"]
 
 
 def data_root() -> str:

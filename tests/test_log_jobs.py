@@ -28,6 +28,7 @@ CASES = [
     (logs.query_prefix_completions, logs.QUERY_PREFIX_COMPLETIONS_SQL),
     (logs.partition_search_log_by_day, logs.PARTITION_SEARCH_LOG_BY_DAY_SQL),
     (logs.export_search_log_tsv, logs.EXPORT_SEARCH_LOG_TSV_SQL),
+    (logs.shareable_search_log, logs.SHAREABLE_SEARCH_LOG_SQL),
 ]
 
 

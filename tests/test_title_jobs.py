@@ -26,6 +26,9 @@ CASES = [
     (index.popular_keyword_lookup_draws, index.POPULAR_KEYWORD_LOOKUP_DRAWS_SQL),
     (index.load_title_batches, index.LOAD_TITLE_BATCHES_SQL),
     (index.update_keyword_index, index.UPDATE_KEYWORD_INDEX_SQL),
+    (index.search_stored_titles, index.SEARCH_STORED_TITLES_SQL),
+    (index.keyword_lookup_from_ranked_file, index.KEYWORD_LOOKUP_FROM_RANKED_FILE_SQL),
+    (index.article_title_demand, index.ARTICLE_TITLE_DEMAND_SQL),
     (index.conjunctive_title_search, index.CONJUNCTIVE_TITLE_SEARCH_SQL),
     (index.top_keyword_article_counts, index.TOP_KEYWORD_ARTICLE_COUNTS_SQL),
     (index.lookup_hit_rate_per_day, index.LOOKUP_HIT_RATE_PER_DAY_SQL),
