@@ -8,6 +8,8 @@ first iteration.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,7 +68,7 @@ def query_clusters(log: DataFrame) -> DataFrame:
         spread = (by_url.join(url_labels.hint(JOIN_HINT), "click_url")
                         .groupBy("qid").agg(F.min("label").alias("label")))
         parents = spread.select(F.col("qid").alias("label"), F.col("label").alias("parent"))
-        new_labels = (spread.join(parents.hint(JOIN_HINT), "label", "left")
+        new_labels = (spread.join(parents, "label", "left")
                             .select("qid", F.least("label", F.coalesce("parent", "label")).alias("label"))
                             .checkpoint())
         changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "qid")
@@ -118,6 +120,12 @@ def url_rank(log: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     aggregations; after each block the scores are checkpointed and the loop
     stops once the block changed them by less than ``tolerance`` (L1).  Each
     step shrinks the error by ``damping``, so any damping below 1 gets there.
+
+    What lingers is mostly the part that shrinks by just ``damping`` a step: walks
+    that never leave a small circle of URLs.  Every few blocks that part is worked out
+    from the block's first and last scores and removed at once, which halves the
+    number of steps.  It may enlarge other parts of the error, so there are always
+    enough blocks in between to make up for that.
     Blocks are kept short because planning a long chain of steps over cached
     inputs costs more than the extra checkpoints.
     """
@@ -152,16 +160,22 @@ def url_rank(log: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
         return nodes.join(flow.hint(JOIN_HINT), "node", "left").select(
             "node", (jump + F.coalesce("inflow", F.lit(0.0))).alias("score"))
 
+    shrink = damping ** check_every
+    blocks_between = 1
+    while 2 * shrink ** blocks_between / (1 - shrink) > 0.75:
+        blocks_between += 1
     scores = nodes.select("node", jump.alias("score"))
-    while True:
+    for block in count(1):
         start = scores
         for _ in range(check_every):
             scores = step(scores)
         scores = scores.checkpoint()
-        delta = (scores.join(start.withColumnRenamed("score", "old"), "node")
-                       .agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0])
+        both = scores.join(start.withColumnRenamed("score", "old"), "node")
+        delta = both.agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
         if delta is not None and delta < tolerance:
             break
+        if block % blocks_between == 0:
+            scores = both.select("node", ((F.col("score") - shrink * F.col("old")) / (1 - shrink)).alias("score")).checkpoint()
     links.unpersist()
     nodes.unpersist()
     total = scores.agg(F.sum("score")).scalar()

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlens.functions.text import date_part, query_words
+from searchlens.session import shared_dir
 
 
 def query_keywords(log: DataFrame, lowercase: bool = False,
@@ -107,11 +108,13 @@ def keyword_pair_cooccurrence(log: DataFrame, stopwords: DataFrame) -> DataFrame
     Rows are first reduced to ``(query, anon_id, rows)``; each distinct query
     is tokenised once and its sorted distinct words turned into ordered pairs
     with array functions.  Pair counts are then summed per user and per pair,
-    each step partially aggregated before its shuffle.
+    each step partially aggregated before its shuffle.  The reduced rows are
+    checkpointed, so the log is read once.
     """
+    shared_dir(log.sparkSession)
     queried = log.where(F.col("query").isNotNull())
-    per_user = queried.groupBy("query", "anon_id").agg(F.count(F.lit(1)).alias("n"))
-    words = non_stop_keywords(queried.select("query").distinct(), stopwords, keep=["query"])
+    per_user = queried.groupBy("query", "anon_id").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    words = non_stop_keywords(per_user.select("query").distinct(), stopwords, keep=["query"])
     word_sets = (words.groupBy("query")
                  .agg(F.array_sort(F.collect_set("keyword")).alias("w"))
                  .where(F.size("w") >= 2))

@@ -91,48 +91,40 @@ def initial_histogram(titles: DataFrame, stopwords: DataFrame,
                   .orderBy("position"))
 
 
-def word_positions(words: DataFrame, positions_of, column: str = "keyword",
-                   prefix_length: int = 2) -> DataFrame:
+def word_positions(words: DataFrame, positions_of, column: str = "keyword") -> DataFrame:
     """The words at given 1-based positions of the sorted list of occurrences.
 
     ``positions_of(n)`` receives the number of occurrences and returns the
     wanted positions as ``(split_no, position)`` pairs.  Returns
     ``split_no, boundary``.
 
-    Occurrences are first counted per prefix, a small, partially aggregated
-    count.  Running sums over the prefixes show which prefixes hold a
-    wanted position (at most one per position).  Only the words of those
-    prefixes are then counted and ordered word by word, so the vocabulary as
-    a whole is never shuffled.
+    Words are counted and range-partitioned.  The totals of the partitions, one
+    number each, tell which partitions hold a wanted position, and only these are
+    summed up word by word.
     """
-    shared_dir(words.sparkSession)
     spark = words.sparkSession
-    tagged = (words.select(F.col(column).alias("keyword"))
-                   .withColumn("prefix", F.substring("keyword", 1, prefix_length)))
-    # One row per distinct prefix with its count and the count before it.
-    prefixes = tagged.groupBy("prefix").agg(F.count(F.lit(1)).alias("pn"))
-    before = Window.orderBy("prefix").rowsBetween(Window.unboundedPreceding, -1)
-    prefixes = (prefixes.withColumn("offset", F.coalesce(F.sum("pn").over(before), F.lit(0)))
-                        .checkpoint())
-    total = prefixes.agg(F.sum("pn")).first()[0] or 0
-    wanted = positions_of(total)
-    if not wanted:
+    shared_dir(spark)
+    counts = (words.groupBy(F.col(column).alias("keyword")).agg(F.count(F.lit(1)).alias("n"))
+                   .repartitionByRange("keyword").withColumn("part", F.spark_partition_id()).checkpoint())
+    sizes = sorted(tuple(r) for r in counts.groupBy("part").agg(F.sum("n")).collect())
+    wanted = positions_of(sum(size for _, size in sizes))
+    inside, before = [], 0
+    for part, size in sizes:
+        inside += [(part, split_no, position - before) for split_no, position in wanted
+                   if before < position <= before + size]
+        before += size
+    if not inside:
         return spark.createDataFrame([], "split_no int, boundary string")
-    # The wanted positions are at most ``ranges`` numbers, carried as a literal.
-    targets = F.array(*[F.struct(F.lit(i).cast("int").alias("split_no"),
-                                 F.lit(p).cast("bigint").alias("position")) for i, p in wanted])
-    inside = F.filter(targets, lambda t: (t["position"] > F.col("offset"))
-                      & (t["position"] <= F.col("offset") + F.col("pn")))
-    hit = (prefixes.select("prefix", "offset", F.explode(inside).alias("t"))
-                   .select("prefix", "offset", "t.split_no", "t.position"))
-    needed = hit.select("prefix", "offset").distinct()
-    counts = (tagged.join(needed, "prefix")
-                    .groupBy("prefix", "offset", "keyword").agg(F.count(F.lit(1)).alias("n")))
-    within = Window.partitionBy("prefix").orderBy("keyword")
-    cum = counts.withColumn("cum", F.col("offset") + F.sum("n").over(within))
-    located = cum.join(hit.select("prefix", "split_no", "position"), "prefix").where(
-        (F.col("position") > F.col("cum") - F.col("n")) & (F.col("position") <= F.col("cum")))
-    return located.select(F.col("split_no").cast("int"), F.col("keyword").alias("boundary"))
+    # At most one entry per wanted position, carried as a literal.
+    targets = F.array(*[F.struct(F.lit(part).alias("part"), F.lit(split_no).alias("split_no"),
+                                 F.lit(position).cast("bigint").alias("position"))
+                        for part, split_no, position in inside])
+    upto = F.sum("n").over(Window.partitionBy("part").orderBy("keyword"))
+    here = F.filter(targets, lambda t: (t["part"] == F.col("part")) & (t["position"] <= F.col("upto"))
+                    & (t["position"] > F.col("upto") - F.col("n")))
+    return (counts.where(F.col("part").isin([part for part, _, _ in inside])).withColumn("upto", upto)
+                  .select("keyword", F.explode(here).alias("t"))
+                  .select("t.split_no", F.col("keyword").alias("boundary")))
 
 
 def step_positions(ranges: int):

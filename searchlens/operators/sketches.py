@@ -9,12 +9,11 @@ list of hashed values.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.functions.text import date_part
-from searchlens.operators.keywords import non_stop_keywords
+from searchlens.operators.keywords import keyword_counts
 from searchlens.operators.logs import clicks
 from searchlens.session import shared_dir
 
@@ -48,50 +47,9 @@ def approx_popular_urls(log: DataFrame, min_users: int = 10,
                        .where(F.col("users") >= min_users))
 
 
-def local_heavy_words(words: DataFrame, share: float, column: str = "keyword") -> DataFrame:
-    """Words whose share of their own input partition exceeds ``share``, plus partition totals.
-
-    Each partition counts its words on its own (a vectorised value count per
-    Arrow batch, merged per partition) and emits only the words above
-    ``share`` of its total: at most ``1 / share`` rows, however many
-    distinct words it holds.  One extra row per partition, with a NULL word,
-    carries the partition's total.  Nothing is shuffled.
-    """
-    def per_partition(batches):
-        counts = None
-        total = 0
-        for batch in batches:
-            values = batch[column].value_counts()
-            counts = values if counts is None else counts.add(values, fill_value=0)
-            total += len(batch)
-        rows = []
-        if counts is not None:
-            heavy = counts[counts > share * total]
-            rows = [(str(word), int(n)) for word, n in heavy.items()]
-        rows.append((None, int(total)))
-        yield pd.DataFrame(rows, columns=["keyword", "n"])
-
-    return words.select(F.col(column).alias("keyword")).mapInPandas(
-        per_partition, "keyword string, n bigint")
-
-
 def heavy_hitter_keywords(log: DataFrame, stopwords: DataFrame, share: float = 0.001) -> DataFrame:
-    """Non-stop query words whose share of all occurrences exceeds ``share``, with exact counts.
-
-    Two passes over the words.  A word above ``share`` of all words is above
-    ``share`` of the words of at least one input partition (the shares of
-    the parts cannot all be smaller than the share of the whole), so the
-    union of per-partition heavy words (:func:`local_heavy_words`) holds
-    every answer; it has at most ``1 / share`` words per partition.  The
-    second pass counts only those candidates, through a semi-join against
-    them, and keeps the ones above the threshold.  Unlike a full word count,
-    neither pass shuffles the vocabulary.
-    """
+    """Non-stop query words whose share of all occurrences exceeds ``share``, with exact counts."""
     shared_dir(log.sparkSession)
-    words = non_stop_keywords(log, stopwords).select("keyword")
-    local = local_heavy_words(words, share).checkpoint()
-    total = local.where(F.col("keyword").isNull()).agg(F.sum("n")).scalar()
-    candidates = local.where(F.col("keyword").isNotNull()).select("keyword").distinct()
-    counts = (words.join(candidates, "keyword", "left_semi")
-                   .groupBy("keyword").agg(F.count(F.lit(1)).alias("occurrences")))
+    counts = keyword_counts(log, stopwords).select("keyword", "occurrences").checkpoint()
+    total = counts.agg(F.sum("occurrences")).first()[0] or 0
     return counts.where(F.col("occurrences") > F.lit(share) * total)

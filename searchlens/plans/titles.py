@@ -131,7 +131,7 @@ def sorted_title_vocabulary(spark: SparkSession, data_dir: str, ranges: int = 10
     bounds = ops.split_points(all_titles, ranges, 50, 42)
     words = ops.assign_ranges(ops.vocabulary(all_titles, stop_words(spark, data_dir)), bounds)
     path = new_output_path(spark, "sorted_title_vocabulary")
-    (words.repartition(ranges, "range_id")
+    (words.repartitionByRange(ranges, "range_id")
           .sortWithinPartitions("range_id", "keyword")
           .write.mode("errorifexists").partitionBy("range_id").parquet(path))
     return (spark.read.parquet(path)

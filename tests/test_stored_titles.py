@@ -9,6 +9,7 @@ from conftest import duck
 
 from searchlens.operators.coverage import spelling_suggestions
 from searchlens.operators.index import build_content, title_demand
+from searchlens.operators.lexicon import word_positions
 from searchlens.operators.logs import shareable_rows
 from searchlens.plans import coverage, index
 from searchlens.plans.ingest import daily_report
@@ -112,3 +113,10 @@ def test_report_from_raw_files_sets_unreadable_lines_aside(spark, tmp_path):
     assert sorted(tuple(r) for r in report.collect()) == [(date(2019, 3, 1), 3, 1, 2), (date(2019, 3, 2), 1, 1, 1)]
     (rejected,) = set(folder.glob("*")) - before
     assert sorted(r["file_name"][-5:] for r in spark.read.parquet(str(rejected)).collect()) == ["a.txt", "a.txt", "b.txt"]
+
+
+def test_positions_among_words_with_one_long_prefix(spark):
+    words = spark.range(1000).selectExpr("concat('prefix-', lpad(string(id), 4, '0')) AS keyword")
+    found = word_positions(words.union(words), lambda n: [(1, 1), (2, n // 2), (3, n)])
+    assert {tuple(r) for r in found.collect()} == {(1, "prefix-0000"), (2, "prefix-0499"), (3, "prefix-0999")}
+    assert word_positions(words.limit(0), lambda n: []).count() == 0
