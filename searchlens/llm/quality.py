@@ -25,9 +25,10 @@ WORDS_AT_ONCE = 400_000
 #: Repeated runs shorter than this are ordinary phrases and don't count as copied passages.
 PASSAGE_WORDS = 8
 #: A text is repetitive if copied passages cover more than this share of it,
-MOST_COVERED = 0.5
-#: or if one passage that occurs twice holds more than this share of its words.
-LONGEST_PASSAGE = 0.3
+MOST_COVERED = 0.25
+#: or if one passage that occurs twice holds more than this share of its words.  Of 8,482 texts
+#: without a repeated line, none has over 0.07 of its words in passages, or over 0.06 in the longest.
+LONGEST_PASSAGE = 0.1
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_passage_words",
           "longest_repeat"]
@@ -136,7 +137,7 @@ def judge_quality(docs: DataFrame, verdict: str = "quality") -> DataFrame:
     q = F.col(verdict)
     failed = (q.n_words < 50) | (100 * q.n_repeat_words > 50 * q.n_words)
     repetitive = ((q.n_passage_words > MOST_COVERED * q.n_words)
-                  | (q.longest_repeat > LONGEST_PASSAGE * q.n_words))
+                  | (q.longest_repeat >= PASSAGE_WORDS) & (q.longest_repeat > LONGEST_PASSAGE * q.n_words))
     return (docs.withColumn(verdict, repetition("text"))
             .withColumn(verdict, q.withField("base_failed", failed).withField("kept", ~failed & ~repetitive)))
 
