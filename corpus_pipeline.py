@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from searchlens.llm.bpe import Codec
 from searchlens.llm.common import read_table
 from searchlens.llm.lines import drop_shared_lines
-from searchlens.llm.mixing import mix_sources
+from searchlens.llm.mixing import mixed_copies
 from searchlens.llm.near_duplicates import near_duplicates
 from searchlens.llm.quality import judge_quality
 from searchlens.plans.common import store
@@ -45,10 +45,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Whole documents of each source up to its share; those of small sources with large shares repeat."""
-    taken = mix_sources(docs, whole_documents=True).where("taken > 0").select(
-        F.col("doc_id").alias("taken_id"), (F.col("taken") / F.col("size")).cast("int").alias("copies"))
-    return docs.join(taken, F.col("doc_id") == F.col("taken_id")).withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    return mixed_copies(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -69,35 +69,54 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_epochs
 
     Null and empty texts have size 0 and give nothing.  Documents without a
     source form one of their own, and so do ids that are null (one key).  Equal
-    keys are ordered by id and size, and rows that repeat in both are alike, so
-    reruns agree.
+    keys are ordered by id, size and a hash of the text, so reruns agree.
     """
-    rows = cut(docs.select(
-        "doc_id", "source", word_count().alias("size"),
-        F.xxhash64(F.lit("mix"), "doc_id").alias("key")))
+    return _shares(docs, weights, most_epochs, whole_documents)
+
+
+def mixed_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_epochs: int = MOST_EPOCHS) -> DataFrame:
+    """The rows of ``docs``, whole, each as often as the mix takes it.
+
+    Every row is judged by itself, also where ids are null or repeat.  ``docs``
+    is read twice, so it should be stored.
+    """
+    shares = _shares(docs, weights, most_epochs, True, docs.columns)
+    copies = F.sequence(F.lit(1), (F.col("taken") / F.col("size")).cast("int"))
+    return shares.where("taken > 0").select("document", F.explode(copies)).select("document.*")
+
+
+def _shares(docs: DataFrame, weights: tuple[int, ...], most_epochs: int, whole_documents: bool,
+            carried: list[str] | None = None) -> DataFrame:
+    """The result of ``mix_sources``; columns of ``docs`` named in ``carried`` follow as a struct ``document``."""
+    measures = ["doc_id", "source", word_count().alias("size"), F.xxhash64(F.lit("mix"), "doc_id").alias("key"),
+                F.xxhash64("text").alias("digest")]
+    rows = cut(docs.select(*measures))
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
     # Each source's key space falls into equal ranges, as many as keep one near RANGE_ROWS rows.
     plan = cut(source_targets(sizes, weights, most_epochs).select(
         F.col("source").alias("of"), "source_size", "target", F.ceil(F.col("n_docs") / RANGE_ROWS).alias("n_ranges")))
     share = (F.shiftrightunsigned("key", 1) / F.lit(float(1 << 63)))
-    ranged = rows.join(plan, rows.source.eqNullSafe(plan.of)).drop("of").withColumn(
+    ranged = lambda df: df.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of"))).drop("of").withColumn(
         "range", F.least(F.floor(share * F.col("n_ranges")), F.col("n_ranges") - 1))
-    totals = ranged.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
+    totals = ranged(rows).groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     ahead = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(F.col("source").alias("of"), F.col("range").alias("at"), F.coalesce(
         F.sum("range_size").over(ahead), F.lit(0)).alias("offset"))
     within = Window.partitionBy("source", "range").orderBy(
-        F.shiftrightunsigned("key", 1), "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+        F.shiftrightunsigned("key", 1), "doc_id", "size", "digest").rowsBetween(Window.unboundedPreceding, -1)
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     budget = F.round(F.col("target") - epochs * F.col("source_size")).cast("long")
     left = F.col("budget") - F.col("offset") - F.col("before")
     part = (F.when(2 * left >= F.col("size"), F.col("size")).otherwise(0) if whole_documents
             else F.greatest(F.lit(0), F.least(F.col("size"), left)))
-    return (ranged.withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))
-            .join(offsets, F.col("source").eqNullSafe(F.col("of")) & (F.col("range") == F.col("at")))
+    # What is carried can be large: it is read again here instead of being stored with the measures.
+    return (ranged(docs.select(*measures, F.struct(*carried).alias("document")) if carried else rows)
+            .withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))
+            .join(F.broadcast(offsets), F.col("source").eqNullSafe(F.col("of")) & (F.col("range") == F.col("at")))
             .withColumn("epochs", epochs).withColumn("budget", budget)
             .select("doc_id", "size", "source_size", "target",
-                    (F.col("epochs") * F.col("size") + part).cast("long").alias("taken")))
+                    (F.col("epochs") * F.col("size") + part).cast("long").alias("taken"),
+                    *(["document"] if carried else [])))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
+import corpus_pipeline
 from searchlens.llm.components import connected_components
 from searchlens.llm.licenses import scan_licenses
 from searchlens.llm.lines import drop_shared_lines
@@ -146,6 +147,18 @@ def test_mix_takes_each_budget_and_agrees_when_repeated(spark):
     assert whole.count() == 0 and mix_sources(docs.limit(0)).count() == 0
 
 
+def test_corpus_mix_keeps_rows_with_null_and_repeated_ids(spark):
+    small = [(None, "one", "a"), (None, "two two", "a"), (7, "x", "a"), (7, "y y", "a"), (7, "y y", "a")]
+    large = [(i % 9 or None, f"w{i} w", "b") for i in range(100)]
+    docs = spark.createDataFrame(small + large, DOCS)
+    alone = corpus_pipeline.mix(spark, docs.where("source = 'b'"), "")
+    assert alone.columns == docs.columns and Counter(map(tuple, alone.collect())) == Counter(large)
+    # The small source stops at three times its 8 words, which leaves 184 of the 208 words to the other.
+    found = Counter(map(tuple, corpus_pipeline.mix(spark, docs, "").collect()))
+    assert {row: n for row, n in found.items() if row[2] == "a"} == {row: 3 * n for row, n in Counter(small).items()}
+    assert sum(n for row, n in found.items() if row[2] == "b") == 92 and max(found[row] for row in large) == 1
+
+
 def test_url_rules_by_hand(spark):
     urls = {1: (None, "", "", None), 2: ("no scheme", "", "", None), 3: ("http://EXAMPLE.com/en/1?q", "example.com", "/en/1", "example.com/en/"),
             4: ("http://www.example.com/en/1", "www.example.com", "/en/1", "www.example.com/en/"),
