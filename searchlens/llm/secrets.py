@@ -19,7 +19,7 @@ ASSIGN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']
 STRONG = {"assign": ASSIGN, "access": r"AKIA[A-Z0-9]{14,}", "hex": r"[0-9a-f]{16,}"}
 WEAK = {
     "id": r"""(?i)\b(?:client_?id|access_?key_?id|user_?name|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,64}""",
-    "secret": r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]{0,64}[0-9])(?=[a-z0-9+/_-]{0,64}[A-Z])[A-Za-z0-9+/_-]{24,}",
+    "secret": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,64}[0-9])(?=[a-z0-9+/_-]{0,64}[A-Z])[A-Za-z0-9+/_-]{24,}",
     "endpoint": r"""\b[a-z]{2,12}://[^\x20\x09-\x0D"'<>]+"""}
 KINDS = [*STRONG, *WEAK]
 #: An assigned value must be this long.
