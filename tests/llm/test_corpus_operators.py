@@ -6,10 +6,12 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 
 import corpus_pipeline
+from searchlens.llm import licenses
 from searchlens.llm.components import connected_components
 from searchlens.llm.licenses import scan_licenses
 from searchlens.llm.lines import drop_shared_lines
@@ -190,3 +192,24 @@ def test_licences_are_found_and_inherited_from_the_nearest_folder(spark):
         spark.createDataFrame(files, "doc_id long, path string, text string")).collect()}
     assert found == {1: ("MIT", "a/LICENSE"), 2: ("GPL-3.0", "a/b/COPYING.txt"), 3: ("MIT", "a"), 4: ("GPL-3.0", "a/b"),
                      5: ("Apache-2.0", "a/b/z.py"), 6: (None, None), 7: (None, None), 8: (None, None)}
+
+
+def test_licence_files_and_wrapped_headers_are_compared_as_a_whole(spark):
+    folder = Path(licenses.__file__).with_name("license_texts")
+    text = {path.stem: path.read_text("utf-8") for path in folder.iterdir()}
+    bsd = text["BSD-3-Clause"].replace("The Regents of the University of California", "2020 Some Body")
+    header = ["This file is part of a tool.", "", "This program is free software: you can redistribute it and/or modify",
+              "it under the terms of the GNU {}General Public License as published by", "the Free Software Foundation, either version {} of the License, or",
+              "(at your option) any later version.", "", "This program is distributed in the hope that it will be useful."]
+    wrapped = lambda mark, name, n: "\n".join(f"{mark} {line}" for line in header).format(name, n) + "\ncode()\n"
+    affero = text["GPL-3.0"].replace("GNU GENERAL PUBLIC LICENSE", "GNU AFFERO GENERAL PUBLIC LICENSE", 1)
+    other = text["CC-BY-SA-4.0"].replace("Attribution-ShareAlike", "Attribution-NonCommercial-ShareAlike")
+    files = {"bsd/LICENSE": (bsd, "BSD-3-Clause"), "bsd/x.py": ("code()", "BSD-3-Clause"), "agpl/COPYING": (affero, "AGPL-3.0"),
+             "h/two.py": (wrapped("#", "", 2), "GPL-2.0"), "h/three.c": (f"/*\n{wrapped(' *', '', 3)[:-8]} */\ncode();", "GPL-3.0"),
+             "h/lesser.js": (wrapped("//", "Lesser ", 3), "LGPL-3.0"), "h/mit.py": (f'"""\n{text["MIT"]}"""\ncode()', "MIT")}
+    files |= {f"{name}/LICENSE.txt": (value, name) for name, value in text.items()}
+    rows = [(i, path, value) for i, (path, (value, _)) in enumerate(files.items())] + [(99, "nc/LICENSE", other)]
+    found = {r.path: r.license for r in licenses.scan_licenses(
+        spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
+    assert found.pop("nc/LICENSE") not in ("CC-BY-4.0", "CC-BY-NC-4.0")
+    assert found == {path: name for path, (_, name) in files.items()}
