@@ -2,8 +2,9 @@
 
 Each module holds one operator on DataFrames and the job that runs it over a
 folder of tables: URL filters, secret scans, byte-pair encoding and decoding,
-repeated lines, licence scans, near-duplicate documents, exact top-k vector
-search, token counts, repetition-based quality rules, and mixing of sources.
+repeated lines, licence scans, near-duplicate documents (by MinHash and by
+SimHash), exact top-k vector search, token counts, repetition-based quality rules,
+mixing of sources, importance resampling, and hard negatives.
 Nothing outside this package imports it.
 """
 
