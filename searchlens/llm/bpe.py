@@ -32,9 +32,9 @@ def word_pattern(letter: str, digit: str, symbol: str) -> str:
 ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+"
                          r"|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
 #: Distinct words that a worker remembers before it starts afresh.
-REMEMBERED = 300_000
-#: Characters of text encoded at a time.
-SLICE = 3_000_000
+REMEMBERED = 100_000
+#: Bytes of text encoded at a time.
+SLICE = 1_000_000
 
 
 def byte_names() -> dict[str, int]:
@@ -48,8 +48,21 @@ def byte_names() -> dict[str, int]:
     return {chr(b if b in printable else next(spare)): b for b in range(256)}
 
 
+def token_bytes(spec: dict) -> list[bytes]:
+    """The bytes of each token id of a byte-level BPE definition, all that decoding needs."""
+    names = byte_names()
+    found = {i: bytes(map(names.__getitem__, token)) for token, i in spec["model"]["vocab"].items()}
+    found |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+    return [found.get(i, b"") for i in range(max(found) + 1)]
+
+
+def decode(tokens: list[bytes], ids: list[int]) -> str:
+    """The text of token ids; bytes that form no character become U+FFFD."""
+    return b"".join(map(tokens.__getitem__, ids)).decode("utf-8", "replace")
+
+
 class ByteBpe:
-    """Encodes and decodes as the ``tokenizers`` library does for a byte-level BPE file."""
+    """Encodes as the ``tokenizers`` library does for a byte-level BPE file."""
 
     def __init__(self, definition: str, newer_letters: str = ""):
         import regex
@@ -65,10 +78,7 @@ class ByteBpe:
         as_bytes = lambda token: bytes(map(names.__getitem__, token))
         self.ids = {as_bytes(token): i for token, i in model["vocab"].items()}
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        size = max([*self.ids.values(), *self.added.values()]) + 1
-        self.tokens = [b""] * size
-        for token, i in [*self.ids.items(), *((t.encode(), i) for t, i in self.added.items())]:
-            self.tokens[i] = token
+        self.size = size = max([*self.ids.values(), *self.added.values()]) + 1
         self.ranks, self.merged = {}, {}
         for rank, pair in enumerate(model["merges"]):
             left, right = map(as_bytes, pair.split(" ") if isinstance(pair, str) else pair)
@@ -116,7 +126,7 @@ class ByteBpe:
         Undoes the merges of both tokens beside their border, latest first.  They
         would have joined if a merge across the border ever came before the one undone.
         """
-        left, right, size = left.copy(), right.copy(), len(self.tokens)
+        left, right, size = left.copy(), right.copy(), self.size
         agree, open_, limit = np.ones(len(left), bool), np.arange(len(left)), np.full(len(left), NEVER)
         while len(open_):
             a, b = left[open_], right[open_]
@@ -169,10 +179,6 @@ class ByteBpe:
             self.known.update(zip(new, self.encode_words(new)))
         return [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in split]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of token ids; bytes that form no character become U+FFFD."""
-        return b"".join(map(self.tokens.__getitem__, ids)).decode("utf-8", "replace")
-
 
 def newer_letters(path: str) -> str:
     """Letters and digits of today's Unicode that the tokenizer file's library takes for symbols.
@@ -203,7 +209,9 @@ class Codec:
 
     def __init__(self, spark: SparkSession, path: str):
         with open(path, encoding="utf-8") as file:
-            self.parts = share(spark, file.read(), newer_letters(path))
+            definition = file.read()
+        self.parts = share(spark, definition, newer_letters(path))
+        self.tokens = spark.sparkContext.broadcast(token_bytes(json.loads(definition)))
 
     def encode(self, docs: DataFrame, text: str = "text", tokens: str = "tokens") -> DataFrame:
         """``docs`` with the token ids of column ``text`` as the array column ``tokens``.
@@ -230,13 +238,12 @@ class Codec:
 
     def decode(self, tokens: str = "tokens"):
         """A column: the text of an array of token ids; empty for null."""
-        parts = self.parts
+        shared = self.tokens
 
         @F.arrow_udf("string")
         def run(ids: pa.Array) -> pa.Array:
-            codec = built(parts, ByteBpe)
-            return pa.array([codec.decode(x.values.to_numpy().tolist() if x.is_valid else [])
-                             for x in ids], pa.string())
+            known = shared.value
+            return pa.array((decode(known, x.values.to_numpy().tolist() if x.is_valid else []) for x in ids), pa.string())
 
         return run(tokens)
 
