@@ -23,7 +23,7 @@ from searchlens.functions.parse import field, fields
 from searchlens.functions.text import date_part
 from searchlens.plans.common import store
 from searchlens.session import new_output_path
-from searchlens.sources.rawlog import line_issue, parse_log_lines
+from searchlens.sources.rawlog import line_issue, parse_log_lines, read_search_log
 from searchlens.sources.tables import LOG_COLUMNS, log_lines, search_log
 
 HISTORY_BATCH = "history"
@@ -56,6 +56,11 @@ SELECT * FROM parsed
 """
 
 
+def ingest_log_files(spark: SparkSession, delivery: str) -> DataFrame:
+    """Parse the raw log files (plain or gzip text) at ``delivery`` and write them as a typed table."""
+    return store(read_search_log(spark, delivery), "ingest_log_files")
+
+
 def log_line_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines per file and parse problem, to accept or reject a delivery."""
     return (log_lines(spark, data_dir)

@@ -65,9 +65,10 @@ def read_search_log(spark: SparkSession, path: str) -> DataFrame:
     """Read raw tab-separated log files (plain or gzip) as the typed search log.
 
     Header and blank lines are dropped; unreadable fields become NULL and
-    the row stays.  Quotes are ordinary characters.
+    the row stays.  Quotes are ordinary characters.  Lines are parsed where they are
+    read: one scan and no shuffle.
     """
-    return parse_log_lines(read_log_text(spark, path))
+    return parse_log_lines(spark.read.schema("line string").option("lineSep", "\n").text(path))
 
 
 def parse_log_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:

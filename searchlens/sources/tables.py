@@ -54,10 +54,8 @@ def stream_source_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` and project its declared columns in order."""
-    schema = SCHEMAS[name]
-    columns = [part.strip().split(" ")[0] for part in schema.split(",")]
-    return spark.read.parquet(table_path(data_dir, name)).select(*columns)
+    """Read the declared columns of table ``name``, in order; no file is opened to find out its schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def search_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,11 @@ from searchlens.operators.index import build_content, title_demand
 from searchlens.operators.lexicon import word_positions
 from searchlens.operators.logs import shareable_rows
 from searchlens.plans import coverage, index
-from searchlens.plans.ingest import daily_report
+from searchlens.plans.ingest import daily_report, ingest_log_files
 from searchlens.session import shared_dir
-from searchlens.sources.keyed import write_keyed
+from searchlens.sources import keyed
+from searchlens.sources.keyed import missing_rows, write_keyed
+from searchlens.sources.rawlog import read_search_log
 from searchlens.sources.tables import SEARCH_LOG_SCHEMA
 
 
@@ -50,6 +52,40 @@ def test_titles_added_again_write_nothing_new(spark, tmp_path):
         assert sorted(r["keyword"] for r in spark.read.parquet(postings).collect()) == ["Fox", "Hen", "Red", "Red"]
 
 
+def test_a_small_load_moves_only_the_stored_rows_it_matches(spark, sf001, capsys):
+    path, key = index.store_keyword_index(spark, sf001), ["keyword", "article_id"]
+    stored = spark.read.parquet(path)
+    known = stored.where("keyword = 'The'").limit(3)
+    load = known.union(index.ops.build_index(build_content(_titles(spark, "The_Zzyzx")))).checkpoint()
+    new = missing_rows(load, path, key)
+    assert {r["keyword"] for r in new.collect()} == {"The", "Zzyzx"} and new.count() == 2
+    new.explain("formatted")
+    plan = capsys.readouterr().out
+    # The keys travel to the stored rows, and the scan skips all other keywords.
+    assert "hashpartitioning" not in plan and "LeftSemi" in plan
+    assert "GreaterThanOrEqual(keyword,The)" in plan and "LessThanOrEqual(keyword,The)" in plan
+
+
+def test_large_and_small_loads_find_the_same_missing_rows(spark, monkeypatch, tmp_path):
+    rows = spark.range(5000).selectExpr("concat('k', id % 700) AS k", "id")
+    rows.where("id % 3 = 0").write.parquet(str(tmp_path / "t"))
+    want = [i for i in range(5000) if i % 3]
+    for size in (keyed.BROADCAST_BYTES, 10):
+        monkeypatch.setattr(keyed, "BROADCAST_BYTES", size)
+        assert sorted(r["id"] for r in missing_rows(rows, str(tmp_path / "t"), ["k", "id"]).collect()) == want
+    assert missing_rows(rows.limit(0), str(tmp_path / "t"), ["k", "id"]).count() == 0
+
+
+def test_the_raw_log_is_parsed_where_it_is_read(spark, tmp_path, capsys):
+    # A log line made up for this test.
+    (tmp_path / "a.txt").write_text("AnonID\tQuery\n1\tred fox\t2019-03-01 10:00:00\t2\tu\r\n")
+    read_search_log(spark, str(tmp_path)).explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("Scan text") == 2 and "Exchange" not in plan and "Join" not in plan  # tree and details
+    assert [tuple(r) for r in ingest_log_files(spark, str(tmp_path)).collect()] == [
+        (1, "red fox", datetime(2019, 3, 1, 10), 2, "u")]
+
+
 def test_suggestions_for_each_kind_of_error(spark):
     titles = _titles(spark, "House", "Mouse", "mouse", "Über_house", "house_boat", "a")
     found = spelling_suggestions(_searches(
