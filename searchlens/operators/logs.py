@@ -271,3 +271,21 @@ def shareable_rows(log: DataFrame, min_users: int = 10) -> DataFrame:
     rows = log.join(_shared_values(log, "query", min_users), "query", "left_semi")
     return rows.join(urls, F.col("click_url") == F.col("shared_url"), "left").select(
         "query", date_part("query_time").alias("search_date"), "item_rank", F.col("shared_url").alias("click_url"))
+
+
+def weekly_user_retention(log: DataFrame) -> DataFrame:
+    """Of the users who first searched in a week, how many search in each week from then on.
+
+    Weeks start on Monday.  The log is cut to one row per user and week first, so a
+    robot account weighs no more than a person.
+    """
+    weeks = (log.where(F.col("query_time").isNotNull())
+                .select("anon_id", F.date_trunc("week", "query_time").cast("date").alias("week")).distinct())
+    first = F.min("week").over(Window.partitionBy("anon_id"))
+    later = (F.datediff("week", "first_week") / 7).cast("int")
+    active = (weeks.withColumn("first_week", first).groupBy("first_week", later.alias("weeks_later"))
+                   .agg(F.count(F.lit(1)).alias("active_users")))
+    new = F.max(F.when(F.col("weeks_later") == 0, F.col("active_users"))).over(Window.partitionBy("first_week"))
+    return (active.withColumn("new_users", new)
+                  .select("first_week", "weeks_later", "new_users", "active_users",
+                          (100 * F.col("active_users") / F.col("new_users")).alias("pct")))

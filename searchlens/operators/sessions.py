@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchlens.functions.text import hour_index
+from searchlens.functions.text import date_part, hour_index, normalised_query
 from searchlens.session import shared_dir
 
 # Inactivity that ends a session, as an interval string for streaming windows.
@@ -136,3 +136,39 @@ def query_reformulations(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
                        & (F.col("prev_query") != F.col("query")))
     return (pairs.groupBy(F.col("prev_query").alias("from_query"), F.col("query").alias("to_query"))
                  .agg(F.count(F.lit(1)).alias("times"), F.count_distinct("anon_id").alias("users")))
+
+
+def session_abandonment(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per date on which sessions start: how many, and how many of them end without any click.
+
+    A rank or a URL counts as a click.  A session past midnight belongs to its first date only.
+    """
+    clicked = F.col("item_rank").isNotNull() | F.col("click_url").isNotNull()
+    times = (log.where(F.col("query_time").isNotNull()).groupBy("anon_id", "query_time")
+                .agg(F.max(clicked).alias("clicked")))
+    found = (assign_sessions(times, gap_minutes=gap_minutes).groupBy("anon_id", "session_start")
+             .agg(F.max("clicked").alias("clicked")))
+    return (found.groupBy(date_part("session_start").alias("session_date"))
+            .agg(F.count(F.lit(1)).alias("sessions"), F.count_if(~F.col("clicked")).alias("abandoned"))
+            .withColumn("abandoned_pct", 100 * F.col("abandoned") / F.col("sessions")))
+
+
+def related_searches(log: DataFrame, k: int = 5, gap_minutes: int = 30) -> DataFrame:
+    """For every search, the ``k`` other searches that most users make in the same session.
+
+    Searches are compared in lower case with single spaces.  A user counts once for
+    each pair, so the pairs of a user's sessions are made distinct before they are counted.
+    """
+    search = normalised_query("query")
+    times = (log.where(F.col("query_time").isNotNull()).groupBy("anon_id", "query_time")
+                .agg(F.collect_set(F.when(search != "", search)).alias("searches")))
+    held = (assign_sessions(times, gap_minutes=gap_minutes)
+            .select("anon_id", "session_start", F.explode("searches").alias("search")).distinct())
+    first, second = held, held.withColumnRenamed("search", "related")
+    pairs = (first.join(second, ["anon_id", "session_start"]).where(F.col("search") < F.col("related"))
+             .select("anon_id", "search", "related").distinct().groupBy("search", "related").agg(F.count("*").alias("users")))
+    both = pairs.select(F.explode(F.array(F.struct("search", "related"), F.struct(
+        F.col("related").alias("search"), F.col("search").alias("related")))).alias("pair"), "users")
+    best = Window.partitionBy("search").orderBy(F.desc("users"), "related")
+    return (both.select("pair.*", "users").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("search", "rank", "related", "users"))

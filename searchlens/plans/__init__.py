@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from searchlens.plans import coverage, graphs, index, ingest, keywords, logs, sessions, sketches, titles
+from searchlens.plans import coverage, gains, graphs, index, ingest, keywords, logs, sessions, sketches, titles
 from searchlens.streaming import jobs as streams
 
 JOBS = {
@@ -36,7 +36,9 @@ JOBS = {
         coverage.daily_resolvable_share, coverage.match_query_words, coverage.unresolvable_top_keywords,
         ingest.ingest_log_lines, ingest.log_line_quality_report, ingest.merge_new_log_lines,
         sessions.user_sessions, sessions.session_length_distribution,
-        sessions.query_reformulations,
+        sessions.query_reformulations, sessions.session_abandonment, sessions.related_searches,
+        logs.weekly_user_retention, index.ranked_title_search,
+        gains.title_load_gains, gains.update_daily_report, sketches.url_users_by_period,
         graphs.query_clusters_by_shared_clicks, graphs.url_rank_by_coclick,
         sketches.approx_daily_active_users, sketches.approx_popular_urls,
         streams.stream_daily_search_counts, streams.stream_popular_urls,

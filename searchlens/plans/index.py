@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from searchlens.operators import index as ops
 from searchlens.operators.keywords import keyword_counts, rank_top, top_keywords
+from searchlens.operators.ranking import ranked_title_search as best_titles
 from searchlens.plans.common import store
 from searchlens.session import new_output_path, shared_dir
 from searchlens.sources.keyed import append_missing, merge_keyed, scan_table, write_keyed
@@ -314,3 +315,24 @@ SELECT CAST(requested_at AS DATE) AS request_date, count(*) AS requests,
        100.0::DOUBLE * count(*) FILTER (WHERE hit) / count(*) AS hit_pct
 FROM m GROUP BY 1
 """
+
+
+def ranked_title_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each look-up request, the ``k`` articles whose titles match it best, best first."""
+    return best_titles(titles(spark, data_dir), lookup_requests(spark, data_dir), k)
+
+
+RANKED_TITLE_SEARCH_SQL = """
+WITH t AS (SELECT DISTINCT split_part(title, chr(9), 1) AS title FROM titles),
+a AS (SELECT title, list_filter(string_split(lower(title), '_'), lambda x: x <> '') AS words FROM t),
+s AS (SELECT count(*) AS n, avg(len(words)) AS mean FROM a WHERE len(words) > 0),
+o AS (SELECT title, len(words) AS l, unnest(words) AS word FROM a),
+p AS (SELECT title, l, word, count(*) AS f FROM o GROUP BY ALL),
+c AS (SELECT word, count(*) AS held FROM p GROUP BY 1),
+r AS (SELECT DISTINCT request_id, unnest(string_split(lower(keyword), ' ')) AS word FROM lookup_requests),
+m AS (SELECT request_id, title, round(sum(ln(1 + (n - held + 0.5) / (held + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * l / mean)), 6) AS score
+      FROM r JOIN p USING (word) JOIN c USING (word), s GROUP BY 1, 2)
+SELECT request_id, CAST(row_number() OVER (PARTITION BY request_id ORDER BY score DESC, title) AS INTEGER) AS rank,
+       md5(title) AS article_id, title, score
+FROM m QUALIFY rank <= 10
+"""

@@ -28,7 +28,7 @@ from searchlens.sources.tables import LOG_COLUMNS, log_lines, search_log
 
 HISTORY_BATCH = "history"
 
-_PARSED_CTE = r"""
+PARSED_LINES_CTE = r"""
 l AS (SELECT file_name, line_no, regexp_replace(line, '\r$', '') AS line FROM log_lines),
 k AS (SELECT file_name, line_no, string_split(line, chr(9)) AS p FROM l
       WHERE NOT regexp_matches(line, '^\s*$') AND split_part(line, chr(9), 1) <> 'AnonID'),
@@ -51,7 +51,7 @@ def ingest_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INGEST_LOG_LINES_SQL = f"""
-WITH {_PARSED_CTE}
+WITH {PARSED_LINES_CTE}
 SELECT * FROM parsed
 """
 
@@ -184,7 +184,7 @@ def merge_new_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MERGE_NEW_LOG_LINES_SQL = f"""
-WITH {_PARSED_CTE}
+WITH {PARSED_LINES_CTE}
 SELECT anon_id, query, query_time, item_rank, click_url FROM search_log
 UNION ALL
 SELECT anon_id, query, query_time, item_rank, click_url FROM parsed

@@ -335,3 +335,19 @@ u AS (SELECT click_url AS shared FROM search_log GROUP BY 1 HAVING count(DISTINC
 SELECT query, CAST(query_time AS DATE) AS search_date, item_rank, shared AS click_url
 FROM search_log JOIN q USING (query) LEFT JOIN u ON click_url = shared
 """
+
+
+def weekly_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the users who first searched in a given week come back in each later week."""
+    return ops.weekly_user_retention(search_log(spark, data_dir))
+
+
+WEEKLY_USER_RETENTION_SQL = """
+WITH w AS (SELECT DISTINCT anon_id, CAST(date_trunc('week', query_time) AS DATE) AS week
+           FROM search_log WHERE query_time IS NOT NULL),
+f AS (SELECT anon_id, min(week) AS first_week FROM w GROUP BY 1),
+n AS (SELECT first_week, count(*) AS new_users FROM f GROUP BY 1)
+SELECT first_week, CAST((week - first_week) // 7 AS INTEGER) AS weeks_later, new_users, count(*) AS active_users,
+       100.0::DOUBLE * count(*) / new_users AS pct
+FROM w JOIN f USING (anon_id) JOIN n USING (first_week) GROUP BY 1, 2, 3
+"""

@@ -62,3 +62,34 @@ SELECT pq AS from_query, query AS to_query, count(*) AS times, count(DISTINCT an
 FROM o WHERE pt IS NOT NULL AND query_time - pt <= INTERVAL 30 MINUTE AND pq <> query
 GROUP BY 1, 2
 """
+
+
+def session_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the share of sessions that end without any click, to watch search quality over time."""
+    return ops.session_abandonment(search_log(spark, data_dir))
+
+
+SESSION_ABANDONMENT_SQL = f"""
+WITH {_SESSIONS_CTE},
+c AS (SELECT r.anon_id, s.session_start, bool_or(item_rank IS NOT NULL OR click_url IS NOT NULL) AS clicked
+      FROM r JOIN s USING (anon_id, query_time) GROUP BY 1, 2)
+SELECT CAST(session_start AS DATE) AS session_date, count(*) AS sessions, count(*) FILTER (NOT clicked) AS abandoned,
+       100.0::DOUBLE * count(*) FILTER (NOT clicked) / count(*) AS abandoned_pct
+FROM c GROUP BY 1
+"""
+
+
+def related_searches(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For every search, the ``k`` other searches that most users make in the same session, as suggestions."""
+    return ops.related_searches(search_log(spark, data_dir), k)
+
+
+RELATED_SEARCHES_SQL = f"""
+WITH {_SESSIONS_CTE},
+q AS (SELECT DISTINCT anon_id, session_start, regexp_replace(trim(lower(query), ' '), ' +', ' ', 'g') AS search
+      FROM r JOIN s USING (anon_id, query_time) WHERE trim(query, ' ') <> ''),
+p AS (SELECT a.search, b.search AS related, count(DISTINCT a.anon_id) AS users
+      FROM q a JOIN q b USING (anon_id, session_start) WHERE a.search <> b.search GROUP BY 1, 2)
+SELECT search, CAST(row_number() OVER (PARTITION BY search ORDER BY users DESC, related) AS INTEGER) AS rank, related, users
+FROM p QUALIFY rank <= 5
+"""
