@@ -2,9 +2,9 @@
 
 Three patterns are strong enough alone: assigned secrets, access keys and long hex
 strings.  Identifiers, random-looking strings and endpoints are weak: each is common in
-harmless text.  All of them are laid out by position, and intervals less than
-``REACH`` characters apart form one scope.  A weak part is reported only if its scope
-also holds the parts that make it a credential.
+harmless text.  A weak part is reported only if the parts that make it a credential lie
+within ``REACH`` characters of it.  This is an interval join of the parts of a text: of
+all parts of a kind, the nearest on either side decides.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ ASSIGN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']
 #: Patterns by kind, in the order in which spans of one start are listed.
 STRONG = {"assign": ASSIGN, "access": r"AKIA[A-Z0-9]{14,}", "hex": r"[0-9a-f]{16,}"}
 WEAK = {
-    "id": r"""(?i)\b(?:client_?id|access_?key_?id|user_?name|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,64}""",
-    "secret": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,64}[0-9])(?=[a-z0-9+/_-]{0,64}[A-Z])[A-Za-z0-9+/_-]{24,}",
+    "id": r"""(?i)\b(?:client_?id|access_?key_?id|user_?name|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}""",
+    "secret": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])[A-Za-z0-9+/_-]{24,}",
     "endpoint": r"""\b[a-z]{2,12}://[^\x20\x09-\x0D"'<>]+"""}
 KINDS = [*STRONG, *WEAK]
 #: An assigned value must be this long.
@@ -43,8 +43,8 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
 
     Positions are in characters, ends exclusive.  Kinds ``assign``, ``access`` and
     ``hex`` hold all leftmost non-overlapping matches of their patterns; ``id``,
-    ``secret`` and ``endpoint`` only those with company in their scope that
-    overlap none of the former.  Null and empty texts have no spans.  Every row is
+    ``secret`` and ``endpoint`` only those that overlap none of the former and have company:
+    an identifier a secret, a secret an identifier, and an endpoint both.  Null and empty texts have no spans.  Every row is
     searched by itself, so repeated rows give repeated results.
     """
     text = F.coalesce("text", F.lit(""))
@@ -57,22 +57,19 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
              .withColumn("counts", F.col("counts") & F.col("size").isNotNull()))
 
     kind = lambda *names: F.col("kind").isin([KINDS.index(n) for n in names])
-    before = Window.partitionBy("row").orderBy(F.col("counts").desc_nulls_last(), "start", "kind").rowsBetween(
-        Window.unboundedPreceding, -1)
-    up_to = Window.partitionBy("row").orderBy(F.col("counts").desc_nulls_last(), "start", "kind")
-    # The sweep of an interval join: a part further than REACH from all before it opens a new scope.
-    spans = (spans
-             .withColumn("new", F.coalesce(F.col("start") > F.max("end").over(before) + REACH, F.lit(False)))
-             .withColumn("inside", F.coalesce(F.col("start") < F.max(F.when(kind(*STRONG), F.col("end"))).over(before),
-                                              F.lit(False)))
-             .withColumn("scope", F.sum(F.col("new").cast("int")).over(up_to)))
-    scope = Window.partitionBy("row", "scope")
-    holds = lambda *names: F.max(F.col("counts") & kind(*names) & ~F.col("inside")).over(scope)
-    spans = (spans.withColumn("has_id", holds("access", "id")).withColumn("has_secret", holds("assign", "hex", "secret"))
-             .withColumn("reported", F.col("counts") & (
-                 kind(*STRONG) | ~F.col("inside") & (
-                     kind("secret") & F.col("has_id") | kind("id") & F.col("has_secret")
-                     | kind("endpoint") & F.col("has_id") & F.col("has_secret")))))
+    in_order = Window.partitionBy("row").orderBy("start", "kind")
+    backwards = Window.partitionBy("row").orderBy(F.desc("start"), F.desc("kind"))
+    others = lambda order: order.rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("inside", F.coalesce(F.col("start") < F.max(F.when(
+        F.col("counts") & kind(*STRONG), F.col("end"))).over(others(in_order)), F.lit(False)))
+    valid = F.col("counts") & (kind(*STRONG) | ~F.col("inside"))
+    near = lambda *names: F.coalesce(
+        F.col("start") - F.max(F.when(valid & kind(*names), F.col("end"))).over(others(in_order)) <= REACH, F.lit(False)
+    ) | F.coalesce(F.min(F.when(valid & kind(*names), F.col("start"))).over(others(backwards)) - F.col("end") <= REACH, F.lit(False))
+    spans = (spans.withColumn("has_id", near("access", "id")).withColumn("has_secret", near("assign", "hex", "secret"))
+             .withColumn("reported", valid & (
+                 kind(*STRONG) | kind("secret") & F.col("has_id") | kind("id") & F.col("has_secret")
+                 | kind("endpoint") & F.col("has_id") & F.col("has_secret"))))
     names = F.array(*map(F.lit, KINDS))
     return spans.groupBy("row", "id").agg(F.array_sort(F.collect_list(F.when(F.col("reported"), F.struct(
         "start", "kind", "end", names[F.col("kind")].alias("name"))))).alias("spans")).select("id", "spans")
