@@ -1,6 +1,6 @@
 """Mixing sources to target weights, by an exact cut in a random order of documents.
 
-Each document gets a key from a hash of its id.  Sorted by that key, a source's
+Each document gets a key from a hash of its id and text.  Sorted by that key, a source's
 documents stand in random order, and a running sum of their sizes tells where
 the source's budget ends.  The sum is built from range totals, so no task ever
 holds a whole source.
@@ -68,8 +68,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_epochs
     one is taken in full if at least half of it fits, else not at all.
 
     Null and empty texts have size 0 and give nothing.  Documents without a
-    source form one of their own, and so do ids that are null (one key).  Equal
-    keys are ordered by id, size and a hash of the text, so reruns agree.
+    source form one of their own.  The order depends on ids and texts alone, so reruns
+    agree; rows equal in both share a key.
     """
     return _shares(docs, weights, most_epochs, whole_documents)
 
@@ -88,22 +88,21 @@ def mixed_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_epoch
 def _shares(docs: DataFrame, weights: tuple[int, ...], most_epochs: int, whole_documents: bool,
             carried: list[str] | None = None) -> DataFrame:
     """The result of ``mix_sources``; columns of ``docs`` named in ``carried`` follow as a struct ``document``."""
-    measures = ["doc_id", "source", word_count().alias("size"), F.xxhash64(F.lit("mix"), "doc_id").alias("key"),
-                F.xxhash64("text").alias("digest")]
+    measures = ["doc_id", "source", word_count().alias("size"), F.xxhash64(F.lit("mix"), "doc_id", "text").alias("key")]
     rows = cut(docs.select(*measures))
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
     # Each source's key space falls into equal ranges, as many as keep one near RANGE_ROWS rows.
     plan = cut(source_targets(sizes, weights, most_epochs).select(
-        F.col("source").alias("of"), "source_size", "target", F.ceil(F.col("n_docs") / RANGE_ROWS).alias("n_ranges")))
+        F.col("source").alias("of"), "source_size", "target", F.ceil(F.col("n_docs") / RANGE_ROWS).alias("n_ranges"),
+        F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())).alias("source_no")))
     share = (F.shiftrightunsigned("key", 1) / F.lit(float(1 << 63)))
     ranged = lambda df: df.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of"))).drop("of").withColumn(
         "range", F.least(F.floor(share * F.col("n_ranges")), F.col("n_ranges") - 1))
-    totals = ranged(rows).groupBy("source", "range").agg(F.sum("size").alias("range_size"))
-    ahead = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(F.col("source").alias("of"), F.col("range").alias("at"), F.coalesce(
-        F.sum("range_size").over(ahead), F.lit(0)).alias("offset"))
-    within = Window.partitionBy("source", "range").orderBy(
-        F.shiftrightunsigned("key", 1), "doc_id", "size", "digest").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged(rows).groupBy("source_no", "range").agg(F.sum("size").alias("range_size"))
+    ahead = Window.partitionBy("source_no").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("source_no", "range", F.coalesce(F.sum("range_size").over(ahead), F.lit(0)).alias("offset"))
+    within = Window.partitionBy("source_no", "range").orderBy(
+        F.shiftrightunsigned("key", 1), "key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     budget = F.round(F.col("target") - epochs * F.col("source_size")).cast("long")
     left = F.col("budget") - F.col("offset") - F.col("before")
@@ -112,7 +111,7 @@ def _shares(docs: DataFrame, weights: tuple[int, ...], most_epochs: int, whole_d
     # What is carried can be large: it is read again here instead of being stored with the measures.
     return (ranged(docs.select(*measures, F.struct(*carried).alias("document")) if carried else rows)
             .withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))
-            .join(F.broadcast(offsets), F.col("source").eqNullSafe(F.col("of")) & (F.col("range") == F.col("at")))
+            .join(offsets, ["source_no", "range"])
             .withColumn("epochs", epochs).withColumn("budget", budget)
             .select("doc_id", "size", "source_size", "target",
                     (F.col("epochs") * F.col("size") + part).cast("long").alias("taken"),

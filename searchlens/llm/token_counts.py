@@ -82,8 +82,9 @@ class PieceCounter:
         owner = np.repeat(np.arange(len(chunks)), lengths)
         symbols = self.symbol_of[points].astype(np.int64)
         totals = np.bincount(owner, np.where(symbols == 0, self.bytes_of[points] - 1, 0), len(chunks)).astype(np.int64)
+        ends = np.cumsum(lengths)
         for i in np.flatnonzero(lengths > LONGEST_IN_STEP):
-            merged = merge_pairs(symbols[owner == i].tolist(), self.rank_of, self.merged_of)
+            merged = merge_pairs(symbols[ends[i] - lengths[i]:ends[i]].tolist(), self.rank_of, self.merged_of)
             totals[i] += int(self.cost[np.array(merged)].sum())
         keep = lengths[owner] <= LONGEST_IN_STEP
         symbols, owner = symbols[keep], owner[keep]

@@ -15,14 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from searchlens.llm.common import read_table
+from searchlens.llm.common import cut, read_table
 
 #: Vectors of a block, blocks that travel together, and queries searched at a time.
 BLOCK = 512
 SEGMENT = 8 * BLOCK
 QUERIES = 256
-#: Ways in which the segments of one query block are dealt out.
-SALTS = 32
+#: Parts into which the vectors are dealt at least, where there are that many segments, and most segments of a part.
+LEAST_PARTS = 32
+PART_SEGMENTS = 16
 #: Sums of products stay exact in double precision below this magnitude.
 EXACT = 2.0 ** 53
 
@@ -121,11 +122,12 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, scale: int = 256) -> DataFra
     usable = vectors.where(F.col("vec_id").isNotNull() & value.isNotNull() & finite)
     asked = _pack(usable.where(is_query).select("vec_id", "embedding").dropDuplicates(["vec_id"]), QUERIES, scale).select(
         "dim", F.col("ids").alias("query_ids"), F.col("data").alias("query_data"))
-    # Every segment meets every block of queries; the salt deals these meetings out over many tasks.
-    dealt = asked.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    segments = _pack(usable.select("vec_id", "embedding"), SEGMENT, scale).withColumn(
-        "salt", F.pmod(F.xxhash64("ids"), F.lit(SALTS)).cast("int"))
-    pairs = segments.join(dealt, ["dim", "salt"])
+    # Every segment meets every block of queries.  The parts that deal these meetings out grow with the table.
+    segments = cut(_pack(usable.select("vec_id", "embedding"), SEGMENT, scale))
+    n_segments = segments.count()
+    parts = max(min(LEAST_PARTS, n_segments), -(-n_segments // PART_SEGMENTS), 1)
+    dealt = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    pairs = segments.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("int")).join(dealt, ["dim", "part"])
     found = pairs.select("dim", "query_ids", "query_data", "ids", "data").mapInArrow(
         _search(k), "query_id long, vec_id long, score long")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -11,7 +11,7 @@ from pathlib import Path
 import numpy as np
 
 import corpus_pipeline
-from searchlens.llm import licenses
+from searchlens.llm import licenses, mixing, topk
 from searchlens.llm.components import connected_components
 from searchlens.llm.licenses import scan_licenses
 from searchlens.llm.lines import drop_shared_lines
@@ -119,6 +119,29 @@ def test_top_k_equals_brute_force(spark):
     assert sorted(map(tuple, found)) == sorted(want)
 
 
+def test_top_k_over_many_blocks_skips_blocks_and_equals_brute_force(spark, monkeypatch):
+    """Clustered vectors in small blocks: near ids are alike, so most blocks can't hold a query's best."""
+    for name, size in {"BLOCK": 16, "SEGMENT": 64, "QUERIES": 20}.items():
+        monkeypatch.setattr(topk, name, size)
+    draw = np.random.default_rng(8)
+    centres = draw.normal(size=(25, 12))
+    vectors = np.round(np.repeat(centres, 40, axis=0) + draw.normal(size=(1000, 12)) * .05, 2)
+    found = top_k(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>"),
+                  "vec_id % 25 = 0").collect()
+    whole = np.floor(256 * vectors).astype(np.int64)
+    scores, want = whole @ whole.T, []
+    for q in range(0, 1000, 25):
+        best = [i for i in np.lexsort((np.arange(1000), -scores[q])).tolist() if i != q][:5]
+        want += [(q, n + 1, i, int(scores[q, i])) for n, i in enumerate(best)]
+    assert sorted(map(tuple, found)) == want
+
+    met = []
+    monkeypatch.setattr(topk, "products", lambda queries, block: met.append(len(queries) * len(block)) or products(queries, block))
+    topk.search_segment(np.arange(0, 1000, 25), whole[::25].astype(float), np.arange(1000), whole.astype(float), 5)
+    assert sum(met) < 40 * 1000 / 3
+    assert top_k(spark.createDataFrame([], "vec_id long, embedding array<double>"), "vec_id = 1").count() == 0
+
+
 def test_products_of_huge_numbers_stay_exact():
     big = np.array([[2.0 ** 31, 1.0]])
     assert products(big, np.array([[2.0 ** 31, 3.0], [2.0 ** 40, 0.0]])).tolist() == [[2 ** 62 + 3, 2 ** 63 - 1]]
@@ -149,6 +172,25 @@ def test_mix_takes_each_budget_and_agrees_when_repeated(spark):
     assert whole.count() == 0 and mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_equals_a_running_sum_over_the_same_order(spark, monkeypatch):
+    """Every source of small ranges gives its budget in one random order, whatever the ids are."""
+    monkeypatch.setattr(mixing, "RANGE_ROWS", 20)
+    draw = random.Random(11)
+    rows = [(draw.choice([None, i]), f"{i} " + "w " * draw.choice([0, 3, 40]), draw.choice(["a", "b", "b", "b", None])) for i in range(900)]
+    docs = spark.createDataFrame(rows, DOCS)
+    keys = {r.text: r.key & (2 ** 64 - 1) for r in docs.selectExpr("text", "xxhash64('mix', doc_id, text) AS key").collect()}
+    found = {r.document.text: r for r in mixing._shares(docs, (5, 2, 1), 3, False, ["text"]).collect()}
+    for source in ("a", "b", None):
+        own = sorted((keys[text] >> 1, text) for _, text, s in rows if s == source)
+        size = sum(len(text.split()) for *_, text in own)
+        first = found[own[0][1]]
+        epochs, left = int(first.target // size), round(first.target - first.target // size * size)
+        for _, text in own:
+            words = len(text.split())
+            assert found[text].taken == epochs * words + max(0, min(words, left))
+            left -= words
+
+
 def test_corpus_mix_keeps_rows_with_null_and_repeated_ids(spark):
     small = [(None, "one", "a"), (None, "two two", "a"), (7, "x", "a"), (7, "y y", "a"), (7, "y y", "a")]
     large = [(i % 9 or None, f"w{i} w", "b") for i in range(100)]
