@@ -31,8 +31,8 @@ def word_pattern(letter: str, digit: str, symbol: str) -> str:
 
 ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+"
                          r"|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
-#: Distinct words that a worker remembers before it starts afresh.
-REMEMBERED = 300_000
+#: After this many distinct words a worker forgets those that it has not met since it last did so.
+REMEMBERED = 250_000
 #: Bytes of text encoded at a time.
 SLICE = 1_000_000
 
@@ -102,6 +102,7 @@ class ByteBpe:
                 rf"(?:(?![{newer_letters}])\p{{L}})", rf"(?:(?![{newer_letters}])\p{{N}})",
                 rf"(?:[^\s\p{{L}}\p{{N}}]|[{newer_letters}])"))
         self.known: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def exact(self, data: bytes) -> list[int]:
         """The encoding of one word by merging pairs in order of rank."""
@@ -172,10 +173,12 @@ class ByteBpe:
                           for word in ((self.added[part],) if i % 2 else self.split(part))]
                          if len(parts) > 1 else self.split(parts[0]))
         if len(self.known) > REMEMBERED:
-            self.known = {}
+            self.older, self.known = self.known, {}
         self.known.update((i, (i,)) for i in self.added.values())  # added tokens stand in the text as their ids
-        new = list({word for words in split for word in words} - self.known.keys())
-        if new:
+        new = {word for words in split for word in words} - self.known.keys()
+        again = new & self.older.keys()
+        self.known.update((word, self.older[word]) for word in again)
+        if new := list(new - again):
             self.known.update(zip(new, self.encode_words(new)))
         return [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in split]
 
