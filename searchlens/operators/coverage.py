@@ -75,8 +75,11 @@ def spelling_suggestions(log: DataFrame, titles: DataFrame) -> DataFrame:
     """For searched words that no title has, the most common title word one typing error away.
 
     One error is a character inserted, deleted or replaced.  Of the title words that
-    share a key only the best is kept before the join, so common keys make no pairs.
+    share a key only the best is kept before the join, so common keys make no pairs.  Words
+    too long for any word on the other side get no keys, whose size grows with the square of the word's.
     """
+    longest = lambda df, words: df.select(F.max(F.array_max(F.transform(words, F.length)))).first()[0] or 0
+    limit = 1 + min(longest(titles, title_words(lowercase=True)), longest(log, query_words(lowercase=True)))
     title_counts = (titles.select("title").distinct()
                     .select(F.explode(F.array_distinct(title_words(lowercase=True))).alias("word"))
                     .groupBy("word").agg(F.count(F.lit(1)).alias("articles")))
@@ -85,8 +88,8 @@ def spelling_suggestions(log: DataFrame, titles: DataFrame) -> DataFrame:
     unknown = searched.join(title_counts, F.col("keyword") == F.col("word"), "left_anti")
     # Smallest first: most articles, then binary order of the words.
     best = F.min(F.struct((-F.col("articles")).alias("rank"), F.col("word"))).alias("best")
-    candidates = title_counts.select("word", "articles", _slips("word", "+", "-").alias("key")).groupBy("key").agg(best)
-    return (unknown.select("keyword", "occurrences", _slips("keyword", "-", "+").alias("key")).join(candidates, "key")
+    candidates = title_counts.where(F.length("word") <= limit).select("word", "articles", _slips("word", "+", "-").alias("key")).groupBy("key").agg(best)
+    return (unknown.where(F.length("keyword") <= limit).select("keyword", "occurrences", _slips("keyword", "-", "+").alias("key")).join(candidates, "key")
             .groupBy("keyword", "occurrences").agg(F.min("best").alias("best"))
             .select("keyword", "occurrences", F.col("best.word").alias("suggestion"),
                     (-F.col("best.rank")).alias("articles")))

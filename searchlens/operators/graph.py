@@ -27,6 +27,9 @@ JOIN_HINT = "shuffle_hash"
 # jobs: they use the cluster's default parallelism, or more partitions for a
 # larger graph.
 LINKS_PER_PARTITION = 2_000_000
+# A URL with more links than this is split, so that its links don't fill a
+# partition alone.  There are at most four such URLs for each partition.
+BUSY = LINKS_PER_PARTITION // 4
 
 
 def query_clusters(log: DataFrame) -> DataFrame:
@@ -54,7 +57,7 @@ def query_clusters(log: DataFrame) -> DataFrame:
                 .select("query", "click_url").distinct())
     ids = (edges.select("query").distinct().orderBy("query")
                 .withColumn("qid", F.monotonically_increasing_id()).checkpoint())
-    links = edges.join(ids, "query").select("qid", "click_url").checkpoint()
+    links = split_busy_urls(edges.join(ids, "query").select("qid", "click_url").checkpoint()).checkpoint()
     # Two cached copies of the links, partitioned by query and by URL: a
     # round then shuffles only labels and pre-aggregated minima, never the
     # links themselves.  A lost cached partition is rebuilt from the checkpoint.
@@ -85,6 +88,22 @@ def query_clusters(log: DataFrame) -> DataFrame:
                   .select("query", "cluster_id", "cluster_queries"))
 
 
+def split_busy_urls(links: DataFrame) -> DataFrame:
+    """``links`` (``qid, click_url``) with every URL of many queries cut into parts of about ``BUSY`` of them.
+
+    Each part is named as a URL of its own and also holds the URL's smallest query, which
+    keeps the parts in one cluster.
+    """
+    busy = links.groupBy("click_url").agg(F.count("*").alias("n"), F.min("qid").alias("first")).where(
+        F.col("n") > BUSY).withColumn("parts", F.ceil(F.col("n") / BUSY).cast("int"))
+    name = lambda part: F.concat_ws("|", part.cast("string"), "click_url")
+    part = F.pmod(F.xxhash64("qid"), F.col("parts")).cast("int")
+    spread = links.join(busy, "click_url", "left").select(
+        "qid", F.when(F.col("parts").isNull(), name(F.lit(""))).otherwise(name(part)).alias("click_url"))
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    return spread.union(busy.withColumn("part", every).select("first", name(F.col("part")))).distinct()
+
+
 def click_transitions(log: DataFrame) -> DataFrame:
     """Weighted edges between consecutive different URLs clicked by one user.
 
@@ -139,10 +158,15 @@ def url_rank(log: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     if n == 0:
         return nodes.select(F.col("node").alias("click_url"), F.lit(0.0).alias("score"))
     edges = click_transitions(log)
-    out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out"))
+    out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out"), (F.count("*") > BUSY).alias("busy"))
     links = (edges.join(out_weight, "src")
-                  .select("src", "dst", (F.lit(damping) * F.col("weight") / F.col("out")).alias("p"))
+                  .select("src", "dst", (F.lit(damping) * F.col("weight") / F.col("out")).alias("p"), "busy")
                   .checkpoint())
+    # Links of URLs with very many successors stay spread over all partitions.  These URLs are
+    # few, so their scores go to the links instead.
+    busy_links = links.where("busy").drop("busy")
+    busy_urls = None if busy_links.isEmpty() else busy_links.select(F.col("src").alias("node")).distinct().checkpoint()
+    links = links.where("not busy").drop("busy")
     # Checkpoints do not remember how rows are partitioned, so the links are
     # hash-partitioned by source (and the nodes by node) once and cached:
     # a step then joins them with the scores without shuffling either, and
@@ -154,8 +178,11 @@ def url_rank(log: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     jump = F.lit((1.0 - damping) / n)
 
     def step(scores: DataFrame) -> DataFrame:
-        flow = (links.join(scores.withColumnRenamed("node", "src").hint(JOIN_HINT), "src")
-                     .groupBy(F.col("dst").alias("node"))
+        shares = links.join(scores.withColumnRenamed("node", "src").hint(JOIN_HINT), "src")
+        if busy_urls is not None:
+            of_busy = scores.join(F.broadcast(busy_urls), "node", "left_semi").withColumnRenamed("node", "src")
+            shares = shares.unionByName(busy_links.join(F.broadcast(of_busy), "src"))
+        flow = (shares.groupBy(F.col("dst").alias("node"))
                      .agg(F.sum(F.col("p") * F.col("score")).alias("inflow")))
         return nodes.join(flow.hint(JOIN_HINT), "node", "left").select(
             "node", (jump + F.coalesce("inflow", F.lit(0.0))).alias("score"))

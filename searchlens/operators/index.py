@@ -124,33 +124,34 @@ def lookup_popular_sample(index: DataFrame, ranked: DataFrame, head: int = 5, dr
 def conjunctive_search(folded_index: DataFrame, requests: DataFrame) -> DataFrame:
     """For each request, the articles whose (lower-cased) title words include all its words.
 
-    Request words are split at spaces and lower-cased.  Each request is
+    Request words are split at spaces and lower-cased.  Each distinct set of words is
+    searched once, however many requests share it.  It is
     matched first through its rarest word (the one with the fewest
     postings), which bounds the candidates; the other words are then checked
     against the index by an equi-join on ``(keyword, article_id)``.
     """
-    words = (requests.select("request_id",
-                             F.array_distinct(query_words("keyword", lowercase=True)).alias("w"))
-                     .where(F.size("w") > 0))
-    req_words = words.select("request_id", F.size("w").alias("n_words"),
-                             F.explode("w").alias("keyword"))
+    asked = (requests.select("request_id",
+                             F.array_sort(F.array_distinct(query_words("keyword", lowercase=True))).alias("asked"))
+                     .where(F.size("asked") > 0))
+    req_words = asked.select("asked").distinct().select("asked", F.size("asked").alias("n_words"),
+                                                        F.explode("asked").alias("keyword"))
     postings = folded_index.select("keyword", "article_id")
     frequency = postings.groupBy("keyword").agg(F.count(F.lit(1)).alias("df"))
     known = req_words.join(frequency, "keyword")
-    rarest = (known.groupBy("request_id", "n_words")
+    rarest = (known.groupBy("asked", "n_words")
                    .agg(F.count(F.lit(1)).alias("known"),
                         F.min(F.struct("df", "keyword")).alias("r"))
                    .where(F.col("known") == F.col("n_words"))
-                   .select("request_id", "n_words", F.col("r.keyword").alias("keyword")))
-    candidates = rarest.join(postings, "keyword").select("request_id", "n_words", "article_id")
-    single = candidates.where(F.col("n_words") == 1).select("request_id", "article_id")
+                   .select("asked", "n_words", F.col("r.keyword").alias("keyword")))
+    candidates = rarest.join(postings, "keyword").select("asked", "n_words", "article_id")
+    single = candidates.where(F.col("n_words") == 1).select("asked", "article_id")
     multi = candidates.where(F.col("n_words") > 1)
-    checks = (multi.join(req_words.select("request_id", "keyword"), "request_id")
+    checks = (multi.join(req_words.select("asked", "keyword"), "asked")
                    .join(postings, ["keyword", "article_id"], "left_semi")
-                   .groupBy("request_id", "article_id", "n_words").agg(F.count(F.lit(1)).alias("found"))
+                   .groupBy("asked", "article_id", "n_words").agg(F.count(F.lit(1)).alias("found"))
                    .where(F.col("found") == F.col("n_words"))
-                   .select("request_id", "article_id"))
-    return single.unionByName(checks)
+                   .select("asked", "article_id"))
+    return asked.join(single.unionByName(checks), "asked").select("request_id", "article_id")
 
 
 def top_keyword_article_counts(top: DataFrame, index: DataFrame) -> DataFrame:

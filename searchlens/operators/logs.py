@@ -145,12 +145,17 @@ def url_click_stats(log: DataFrame) -> DataFrame:
 
 
 def host_popularity(log: DataFrame) -> DataFrame:
-    """Distinct users, clicks and URL spellings per web host."""
+    """Distinct users, clicks and URL spellings per web host.
+
+    Clicks are counted per URL and user first, so that hosts are worked out, and users
+    and URLs told apart, on far fewer rows.
+    """
     return (log.where(F.col("click_url").isNotNull())
+               .groupBy("click_url", "anon_id").agg(_rows().alias("clicks"))
                .withColumn("host", url_host("click_url"))
                .where(F.col("host") != "")
                .groupBy("host")
-               .agg(F.count_distinct("anon_id").alias("users"), _rows().alias("clicks"),
+               .agg(F.count_distinct("anon_id").alias("users"), F.sum("clicks").alias("clicks"),
                     F.count_distinct("click_url").alias("urls")))
 
 

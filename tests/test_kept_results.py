@@ -6,12 +6,14 @@ from datetime import date, datetime, timedelta
 
 import pytest
 from conftest import assert_same, duck
+from pyspark.sql import functions as F
 
+from searchlens.operators import graph
 from searchlens.operators import logs as log_ops
 from searchlens.operators import sessions as session_ops
 from searchlens.operators.ranking import ranked_title_search
 from searchlens.plans import gains, index, logs, sessions, sketches
-from searchlens.sources.tables import LOG_LINES_SCHEMA, SEARCH_LOG_SCHEMA
+from searchlens.sources.tables import LOG_LINES_SCHEMA, SEARCH_LOG_SCHEMA, search_log
 
 CASES = [
     (sessions.session_abandonment, sessions.SESSION_ABANDONMENT_SQL),
@@ -73,6 +75,28 @@ def test_period_users_are_close_to_exact_and_clicks_are_exact(spark, sf001):
         assert found[tuple(key)][0] == clicks and abs(found[tuple(key)][1] - users) <= 0.05 * users
 
 
+def test_busy_urls_are_spread_and_change_no_result(spark, sf0001, monkeypatch):
+    log = search_log(spark, sf0001)
+    clusters, ranks = ({tuple(r)[0]: tuple(r)[1:] for r in job(log).collect()} for job in (graph.query_clusters, graph.url_rank))
+    monkeypatch.setattr(graph, "BUSY", 3)
+    assert {r["query"]: (r["cluster_id"], r["cluster_queries"]) for r in graph.query_clusters(log).collect()} == clusters
+    found = {r["click_url"]: r["score"] for r in graph.url_rank(log).collect()}
+    assert found.keys() == ranks.keys() and all(abs(found[u] - ranks[u][0]) < 1e-8 for u in found)
+    monkeypatch.setattr(graph, "BUSY", 100)
+    one = spark.range(1000).selectExpr("id AS qid", "'u' AS click_url")
+    parts = graph.split_busy_urls(one).repartition(8, "click_url").groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) > 3 and max(r["count"] for r in parts) < 600
+
+
+def test_host_users_and_clicks_by_hand(spark):
+    rows = [(1, "q", None, 1, "http://www.A.com/x"), (1, "q", None, 1, "http://a.com"), (2, "q", datetime(2019, 3, 1), 1, "http://a.com"),
+            (2, "q", datetime(2019, 3, 1), 1, "http://a.com"), (3, "q", None, 1, "http://"), (3, "q", None, 1, None)]
+    assert [tuple(r) for r in log_ops.host_popularity(_log(spark, rows)).select("host", "users", "clicks", "urls").collect()] == [
+        ("a.com", 2, 4, 2)]
+    assert {tuple(r) for r in log_ops.host_daily_clicks(_log(spark, rows)).select("host", "click_date", "clicks", "users").collect()} == {
+        ("a.com", None, 2, 1), ("a.com", date(2019, 3, 1), 2, 1)}
+
+
 def test_the_common_word_of_a_request_alone_gives_only_its_best_titles(spark):
     titles = spark.createDataFrame([(f"The_{i:03}" + "_x" * (i % 7),) for i in range(300)] + [("Red_the_fox",), ("the",), ("_",)], "title string")
     requests = spark.createDataFrame([(1, "fox THE"), (2, "the the"), (3, "the fox"), (4, "owl"), (5, None), (6, " ")],
