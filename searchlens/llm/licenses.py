@@ -1,10 +1,11 @@
 """Licence scan: texts and notices matched to templates, then inherited down the folders.
 
-Licence files are compared as a whole with the full licence texts, and so are comment
-blocks, joined over their lines, which are also compared with the usual file headers.
-Every line that speaks of a licence is compared with short notices by the cosine of
-sparse TF-IDF vectors; it decides where no whole text does.  A file without a notice of its own takes the licence of the
-nearest folder above it that holds a licence file.
+Texts meet templates by the cosine of sparse TF-IDF vectors.  Licence files are compared as
+a whole with the full licence texts, and so are comment blocks, joined over their lines,
+which are also compared with the usual file headers; their terms are runs of three words.
+Every line that speaks of a licence is compared with short notices, word by word; it decides
+where no whole text does.  A file without a notice of its own takes the licence of the nearest
+folder above it that holds a licence file.
 """
 
 from __future__ import annotations
@@ -86,21 +87,40 @@ def _triples(text: Column) -> Column:
     return F.array_distinct(F.transform(runs, lambda x: F.xxhash64(x["a"], x["b"], x["c"])))
 
 
+def _squares(terms: Column) -> Column:
+    """Sum of the squared weights of ``terms``, of which ``shared`` lists those that several templates hold."""
+    return F.size(terms) * F.col("alone") + F.aggregate(
+        "shared", F.lit(0.0), lambda total, x: total + x["less"] * F.size(F.array_intersect(terms, x["terms"])))
+
+
 def whole_templates(spark: SparkSession) -> DataFrame:
-    """``number, license, known``: the word triples of all full texts and headers."""
+    """The word triples of all full texts and headers, with what is needed to weigh a text's triples.
+
+    A triple weighs by how few templates hold it, ``ln(templates / holders) + 1``, so wording
+    that licences have in common counts less than what sets them apart.  One that no
+    template holds weighs as much as one that a single template does (``alone``, squared).
+    """
     folder = package_files("searchlens.llm").joinpath("license_texts")
     texts = [folder.joinpath(f"{name}.txt").read_text("utf-8") for _, _, name in FULL_TEXTS] + [x[2] for x in HEADERS]
     names = [x[0] for x in [*FULL_TEXTS, *HEADERS]]
     rows = [(i, *row) for i, row in enumerate(zip(names, texts))]
-    return cut(spark.createDataFrame(rows, "number int, license string, template string").select(
+    known = cut(spark.createDataFrame(rows, "number int, license string, template string").select(
         "number", "license", _triples(F.col("template")).alias("known")))
+    square = lambda holders: F.pow(F.log(F.lit(float(len(rows))) / holders) + 1, 2)
+    alone = square(F.lit(1.0))
+    holders = known.select(F.explode("known").alias("term")).groupBy("term").agg(F.count("*").alias("holders"))
+    shared = (holders.where("holders > 1").groupBy("holders").agg(F.collect_list("term").alias("terms"))
+              .agg(F.sort_array(F.collect_list(F.struct((square(F.col("holders")) - alone).alias("less"), "terms")))).first()[0])
+    weights = spark.createDataFrame([(i, shared) for i, *_ in rows], "number int, shared array<struct<less:double,terms:array<long>>>")
+    return cut(known.join(weights, "number").withColumn("alone", alone).withColumn("known_squares", _squares(F.col("known"))))
 
 
 def match_whole_texts(files: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     """Licences of licence files and comment blocks taken as a whole: ``doc_id, path, license, similarity``.
 
     Only texts with the words that tell a licence from its relatives are compared
-    with it, by the share of word triples in common (the cosine of the two sets).
+    with it, by the cosine of the TF-IDF vectors of their word triples.  A triple that
+    repeats in a text counts once.
     """
     one_line = lambda text: F.regexp_replace(text, r"\s+", " ")
     blocks = F.transform(F.regexp_extract_all("text", F.lit(COMMENTS), 0), lambda x: F.regexp_replace(x, MARKS, ""))
@@ -114,9 +134,9 @@ def match_whole_texts(files: DataFrame, least: float = LEAST_COSINE) -> DataFram
                   .select("doc_id", "path", "part", fitting.alias("fitting")).where(F.size("fitting") > 0)
                   .select("doc_id", "path", _triples(F.col("part")).alias("found"), "fitting")
                   .select("doc_id", "path", "found", F.explode("fitting").alias("number")))
+    cosine = _squares(F.array_intersect("found", "known")) / F.sqrt(_squares(F.col("found")) * F.col("known_squares"))
     return candidates.join(F.broadcast(whole_templates(files.sparkSession)), "number").select(
-        "doc_id", "path", "license", F.round(F.size(F.array_intersect("found", "known")) / F.sqrt(
-            F.size("found").cast("double") * F.size("known")), 9).alias("similarity")).where(F.col("similarity") >= least)
+        "doc_id", "path", "license", F.round(cosine, 9).alias("similarity")).where(F.col("similarity") >= least)
 
 
 def match_notices(notices: DataFrame, templates: dict[str, str], least: float = LEAST_COSINE) -> DataFrame:

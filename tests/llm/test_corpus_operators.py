@@ -255,3 +255,28 @@ def test_licence_files_and_wrapped_headers_are_compared_as_a_whole(spark):
         spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
     assert found.pop("nc/LICENSE") not in ("CC-BY-4.0", "CC-BY-NC-4.0")
     assert found == {path: name for path, (_, name) in files.items()}
+
+
+def test_whole_licence_texts_are_weighed_by_how_few_templates_hold_their_words(spark):
+    folder = Path(licenses.__file__).with_name("license_texts")
+    read = lambda name: folder.joinpath(f"{name}.txt").read_text("utf-8")
+    templates = [(name, read(file)) for name, _, file in licenses.FULL_TEXTS] + [(x[0], x[2]) for x in licenses.HEADERS]
+
+    def triples(text):
+        words = re.findall(r"[a-z0-9]+(?:[.-][a-z0-9]+)*", text.lower())
+        return {tuple(words[i:i + 3]) for i in range(len(words))}  # the last two are shorter
+
+    known = [triples(text) for _, text in templates]
+    holders = Counter(term for terms in known for term in terms)
+    squares = lambda terms: sum((math.log(len(known) / max(1, holders[t])) + 1) ** 2 for t in terms)
+    half = read("GPL-3.0")[:20000] + " and then some words of our own " * 3
+    changed = read("MIT").replace("sell", "lend").replace("Software", "Work")
+    rows = [(1, "a/COPYING", half), (2, "b/LICENSE", changed), (3, "c/LICENSE", ""), (4, "d/LICENSE", None), (1, "a/COPYING", half)]
+    found = defaultdict(float)
+    for r in licenses.match_whole_texts(spark.createDataFrame(rows, "doc_id long, path string, text string"), least=0.0).collect():
+        found[r.doc_id, r.license] = max(found[r.doc_id, r.license], r.similarity)
+    for key, text in {(1, "GPL-3.0"): half, (2, "MIT"): changed}.items():
+        own = triples(text)
+        want = max(squares(own & terms) / math.sqrt(squares(own) * squares(terms))
+                   for (name, _), terms in zip(templates, known) if name == key[1])
+        assert 0.3 < want < 0.99 and abs(found[key] - want) < 1e-6, (key, found[key], want)
