@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.operators import coverage as ops
+from searchlens.operators.mentions import article_mentions
 from searchlens.plans.common import store
 from searchlens.sources.tables import search_log, stop_words, titles
 
@@ -97,3 +98,24 @@ SELECT w.*, keyword IN (SELECT word FROM t) AS matched FROM w WHERE keyword <> '
 def keyword_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every searched word that no title contains, the likeliest title word one typing error away."""
     return ops.spelling_suggestions(search_log(spark, data_dir), titles(spark, data_dir))
+
+
+def link_searches_to_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The articles that each distinct search mentions by name, with the place of the mention."""
+    return article_mentions(search_log(spark, data_dir), titles(spark, data_dir))
+
+
+LINK_SEARCHES_TO_ARTICLES_SQL = """
+WITH t AS (SELECT DISTINCT split_part(title, chr(9), 1) AS title FROM titles),
+n AS (SELECT title, list_filter(string_split(replace(lower(title), '_', ' '), ' '), lambda x: x <> '') AS words FROM t),
+q AS (SELECT DISTINCT list_filter(string_split(lower(query), ' '), lambda x: x <> '') AS words FROM search_log
+      WHERE query IS NOT NULL),
+p AS (SELECT words, unnest(range(1, len(words) + 1)) AS position FROM q),
+r AS (SELECT words, position, unnest(range(position + 1, len(words) + 2)) AS stop FROM p),
+m AS (SELECT array_to_string(r.words, ' ') AS search, position, stop, title
+      FROM r JOIN n ON array_to_string(r.words[position:stop - 1], ' ') = array_to_string(n.words, ' '))
+SELECT search, CAST(position AS INTEGER) AS position, md5(title) AS article_id, title
+FROM m WHERE NOT EXISTS (
+    SELECT 1 FROM m AS o WHERE o.search = m.search AND o.position <= m.position AND o.stop >= m.stop
+                           AND o.stop - o.position > m.stop - m.position)
+"""

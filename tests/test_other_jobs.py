@@ -12,6 +12,7 @@ CASES = [
     (coverage.resolvable_search_share, coverage.RESOLVABLE_SEARCH_SHARE_SQL),
     (coverage.daily_resolvable_share, coverage.DAILY_RESOLVABLE_SHARE_SQL),
     (coverage.unresolvable_top_keywords, coverage.UNRESOLVABLE_TOP_KEYWORDS_SQL),
+    (coverage.link_searches_to_articles, coverage.LINK_SEARCHES_TO_ARTICLES_SQL),
     (ingest.ingest_log_lines, ingest.INGEST_LOG_LINES_SQL),
     (ingest.log_line_quality_report, ingest.LOG_LINE_QUALITY_REPORT_SQL),
     (ingest.merge_new_log_lines, ingest.MERGE_NEW_LOG_LINES_SQL),

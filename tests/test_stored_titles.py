@@ -9,6 +9,7 @@ from conftest import duck
 
 from searchlens.operators.coverage import spelling_suggestions
 from searchlens.operators.index import build_content, title_demand
+from searchlens.operators.mentions import article_mentions
 from searchlens.operators.lexicon import word_positions
 from searchlens.operators.logs import shareable_rows
 from searchlens.plans import coverage, index
@@ -156,3 +157,13 @@ def test_positions_among_words_with_one_long_prefix(spark):
     found = word_positions(words.union(words), lambda n: [(1, 1), (2, n // 2), (3, n)])
     assert {tuple(r) for r in found.collect()} == {(1, "prefix-0000"), (2, "prefix-0499"), (3, "prefix-0999")}
     assert word_positions(words.limit(0), lambda n: []).count() == 0
+
+
+def test_mentions_inside_longer_ones_are_dropped_and_overlaps_stay(spark):
+    queries = ["old  Red fox", "old red fox", "red fox red", "fox den fox", "redfox", " ", None]
+    log = spark.createDataFrame([(1, q, None, None, None) for q in queries], SEARCH_LOG_SCHEMA)
+    found = article_mentions(log, _titles(spark, "Red_Fox", "red_fox", "Fox", "Fox Den", "Den_Fox", "Red", "Fox", "_"))
+    assert sorted((r.search, r.position, r.title) for r in found.collect()) == [
+        ("fox den fox", 1, "Fox Den"), ("fox den fox", 2, "Den_Fox"), ("old red fox", 2, "Red_Fox"),
+        ("old red fox", 2, "red_fox"), ("red fox red", 1, "Red_Fox"), ("red fox red", 1, "red_fox"), ("red fox red", 3, "Red")]
+    assert article_mentions(log, _titles(spark, "_")).isEmpty()
