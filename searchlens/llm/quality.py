@@ -21,7 +21,7 @@ from searchlens.llm.common import read_table, text_bytes
 WHITE = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
 #: Words handled in one sort, which bounds a worker's memory.
-WORDS_AT_ONCE = 400_000
+WORDS_AT_ONCE = 150_000
 #: Repeated runs shorter than this are ordinary phrases and don't count as copied passages.
 PASSAGE_WORDS = 8
 #: A text is repetitive if copied passages cover more than this share of it,
