@@ -6,12 +6,16 @@
 2.  Documents are posted under each pair of coordinate and value.  The members of a
     list are tied to its first document only, so a list of any length gives as
     many rows as it has members.  Tied documents form families, outside of which
-    no two sets can be linked, but for a chance near one in ten million a link.
-3.  Families are dealt out in small blocks, and every two blocks of a family meet in one
-    task.  It counts on how many coordinates two signatures agree, skips pairs
-    below ``LEAST_MATCHES``, and confirms the rest on the full sets.  A task
+    no two sets can be linked, but for a chance below one in ten million a link.
+3.  Families are dealt out in small blocks, and two blocks that meet do so in one task.
+    It counts each pair's collisions from the posting lists of the two blocks, skips
+    pairs below ``LEAST_MATCHES``, and confirms the rest on the full sets.  A task
     reports just enough links to connect what belongs together.
-4.  The connected components of these links are the groups of near duplicates.
+4.  Every block first meets one block of its family, which connects most of a group of near
+    copies in work that grows with its size.  Then each document's collisions with every other
+    block are counted over the posting lists, leaving out lists whose documents are
+    already connected, and it meets the blocks where the count reaches ``LEAST_MATCHES``.
+5.  The connected components of all links are the groups of near duplicates.
 
 Equal sets are reduced to one representative before step 2.
 """
@@ -22,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -30,9 +34,9 @@ from searchlens.llm.common import cut, read_table, text_bytes
 from searchlens.llm.components import connected_components
 
 COORDINATES = 64
-ROWS = 7
+ROWS = 6
 #: A pair is confirmed if its signatures agree on at least this many coordinates.
-LEAST_MATCHES = 1
+LEAST_MATCHES = 2
 #: Aimed-at size of a block of a family: documents, and shingles in all.
 BLOCK_DOCS = 96
 BLOCK_SHINGLES = 200_000
@@ -108,23 +112,29 @@ def _describe(words: int):
     return run
 
 
-def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Matrix of which sets overlap by at least ``percent`` of their union."""
-    sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """Matrix of how many values each two sets share, counted from the posting list of each value."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     order = np.argsort(every := np.concatenate(sets), kind="stable")
     every, owner = every[order], owner[order]
     again = np.append(False, every[1:] == every[:-1])
-    shared = again | np.append(again[1:], False)  # shingles of one set alone add to no overlap
+    shared = again | np.append(again[1:], False)  # values of one set alone add to no overlap
     column, owner = np.cumsum(~again)[shared], owner[shared]
     column = np.unique(column, return_inverse=True)[1]
-    both = np.zeros((len(sets), len(sets)), np.float32)
-    width = max(1, 4_000_000 // len(sets))
+    both = np.zeros((len(sets), len(sets)), np.int64)
+    width = max(1, min(4_000_000 // len(sets), int(column.max(initial=0)) + 1))
     for first in range(0, int(column.max(initial=-1)) + 1, width):
         a, b = np.searchsorted(column, [first, first + width])
         holds = np.zeros((len(sets), width), np.float32)
         holds[owner[a:b], column[a:b] - first] = 1
-        both += holds @ holds.T
+        both += (holds @ holds.T).astype(np.int64)
+    return both
+
+
+def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Matrix of which sets overlap by at least ``percent`` of their union."""
+    sizes = np.array([len(s) for s in sets])
+    both = overlaps(sets)
     return 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
 
 
@@ -144,14 +154,13 @@ def spanning_links(links: np.ndarray) -> Iterator[tuple[int, int]]:
 
 
 def _confirm(percent: int):
-    """Grouped Arrow step: the documents of two blocks of a family to links ``a, b``."""
+    """Grouped Arrow step: the documents of two blocks of a family to links ``a, b`` between their components."""
 
     def run(table: pa.Table) -> pa.Table:
         ids = table.column("doc_id").to_numpy()
         values = table.column("signature").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        matches = sum((column[:, None] == column[None, :]).astype(np.int16) for column in values.T)
-        close = matches >= LEAST_MATCHES
-        np.fill_diagonal(close, False)
+        component = table.column("component").to_numpy()
+        close = (overlaps(list(values)) >= LEAST_MATCHES) & (component[:, None] != component[None, :])
         own = np.flatnonzero(close.any(axis=1))
         if not len(own):
             found = []
@@ -172,6 +181,62 @@ def _shingle_bytes(words: int):
     return run
 
 
+def _blocks(chosen: Column) -> Column:
+    """Aggregate: how many blocks the ``chosen`` documents of a family fill."""
+    return F.greatest(F.ceil(F.count_if(chosen) / BLOCK_DOCS),
+                      F.ceil(F.sum(F.when(chosen, F.col("n_shingles"))) / BLOCK_SHINGLES)).cast("int")
+
+
+def _dealt(blocks: Column) -> Column:
+    """The document's place among ``blocks`` blocks."""
+    return F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+
+
+def _links(docs: DataFrame, meetings: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a, b`` between documents whose ``block`` is among the ``others`` of the other one's."""
+    sets = docs.select("doc_id", "text").join(
+        meetings.select("doc_id", "signature", "family", "component", "block", "others"), "doc_id").withColumn(
+        "shingles", _shingle_bytes(words)("text")).drop("text")
+    return sets.withColumn("other", F.explode("others")).select(
+        "doc_id", "signature", "shingles", "component", "family",
+        F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")).groupBy(
+        "family", "one", "two").applyInArrow(_confirm(percent), "a long, b long")
+
+
+def _first_meetings(members: DataFrame) -> DataFrame:
+    """Each block of a family meets the family's first block."""
+    sizes = members.groupBy("family").agg(_blocks(F.lit(True)).alias("n_blocks"))
+    return members.join(sizes, "family").withColumn("block", _dealt(F.col("n_blocks"))).withColumn(
+        "others", F.when((F.col("block") == 0) & (F.col("n_blocks") > 1), F.sequence(F.lit(1), F.col("n_blocks") - 1))
+        .otherwise(F.array(F.lit(0)))).withColumn("component", F.col("doc_id"))
+
+
+def _later_meetings(met: DataFrame, links: DataFrame) -> DataFrame:
+    """Documents meet the blocks with which they collide often enough, outside of their own component.
+
+    Two blocks have met in full already, so only families of more take part.  The
+    largest component of a family gets blocks of its own, whose lists need no counting among themselves.
+    """
+    large = met.where("n_blocks > 2").drop("block", "others", "component")
+    parts = connected_components(links.join(large.select(F.col("doc_id").alias("a")), "a", "left_semi"))
+    placed = cut(large.join(parts, F.col("doc_id") == F.col("id"), "left").withColumn(
+        "component", F.coalesce("component", "doc_id")).drop("id"))
+    largest = placed.groupBy("family", "component").count().groupBy("family").agg(
+        F.max_by("component", F.struct("count", "component")).alias("largest"))
+    apart = F.col("component") != F.col("largest")
+    sizes = placed.join(largest, "family").groupBy("family", "largest").agg(
+        _blocks(apart).alias("n_apart"), _blocks(~apart).alias("n_largest")).where("n_apart > 0")
+    dealt = placed.join(sizes, "family").withColumn("block", F.when(apart, _dealt(F.col("n_apart"))).otherwise(
+        F.col("n_apart") + _dealt(F.col("n_largest"))))
+
+    posts = dealt.select("doc_id", "component", "block", F.explode("signature").alias("value"))
+    lists = posts.groupBy("value", F.col("block").alias("other")).agg(
+        F.min("component").alias("low"), F.max("component").alias("high"))
+    collisions = posts.join(lists, "value").where("low != component or high != component").groupBy(
+        "doc_id", "other").count().where(F.col("count") >= LEAST_MATCHES)
+    return dealt.join(collisions.groupBy("doc_id").agg(F.collect_list("other").alias("others")), "doc_id")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
 
@@ -198,16 +263,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     members = cut(unique.join(families.withColumnRenamed("id", "doc_id"), "doc_id").select(
         "doc_id", "n_shingles", "signature", F.col("component").alias("family")))
-    blocks = members.groupBy("family").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("n_blocks"))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("n_blocks")).cast("int")
-    texts = docs.select("doc_id", "text").join(members, "doc_id").withColumn(
-        "shingles", _shingle_bytes(words)("text")).drop("text", "n_shingles")
-    meetings = texts.join(blocks, "family").withColumn("block", block).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).select(
-        "doc_id", "signature", "shingles", "family",
-        F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
-    links = meetings.groupBy("family", "one", "two").applyInArrow(_confirm(percent), "a long, b long")
+    met = _first_meetings(members)
+    first_links = cut(_links(docs, met, words, percent))
+    links = first_links.union(_links(docs, _later_meetings(met, first_links), words, percent))
 
     # Equal sets under different ids, and one id with several sets, are links as well.
     copies = filled.join(firsts, whole).where(F.col("doc_id") != F.col("first")).select(
