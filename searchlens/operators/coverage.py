@@ -29,13 +29,18 @@ def match_keywords(log: DataFrame, titles: DataFrame) -> DataFrame:
     """Each lower-cased query word occurrence of each log row, flagged ``matched``.
 
     Keeps the log columns and adds ``keyword`` and ``matched`` (the word is
-    a lower-cased word of some title).  An existence (mark) join against the
-    distinct title words: it never multiplies rows, however many titles
-    share a word.
+    a lower-cased word of some title).  The distinct words of distinct queries
+    are matched, so that each log row moves once, by its query, and not once
+    for each word.  Log rows stream past the matches and are never sorted.
     """
-    words = log.select(*log.columns, F.explode(query_words("query", True)).alias("keyword"))
-    return (words.join(_title_vocabulary_marked(titles), "keyword", "left")
-                 .select(*log.columns, "keyword", F.col("_title").isNotNull().alias("matched")))
+    queries = log.select("query").distinct()
+    words = queries.select("query", F.explode(F.array_distinct(query_words("query", True))).alias("keyword"))
+    known = (words.join(title_word_set(titles, lowercase=True), "keyword")
+                  .groupBy("query").agg(F.collect_set("keyword").alias("_known")))
+    return (log.join(known.hint("shuffle_hash"), "query", "left")
+               .select(*log.columns, "_known", F.explode(query_words("query", True)).alias("keyword"))
+               .select(*log.columns, "keyword",
+                       F.coalesce(F.array_contains("_known", F.col("keyword")), F.lit(False)).alias("matched")))
 
 
 def query_resolvability(log: DataFrame, titles: DataFrame) -> DataFrame:

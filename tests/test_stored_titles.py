@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 
 from conftest import duck
 
-from searchlens.operators.coverage import spelling_suggestions
+from searchlens.operators import keywords
+from searchlens.operators.coverage import match_keywords, spelling_suggestions
 from searchlens.operators.index import build_content, title_demand
 from searchlens.operators.mentions import article_mentions
 from searchlens.operators.lexicon import word_positions
 from searchlens.operators.logs import shareable_rows
+from searchlens.operators.sessions import related_searches
 from searchlens.plans import coverage, index
 from searchlens.plans.ingest import daily_report, ingest_log_files
 from searchlens.session import shared_dir
@@ -167,3 +170,14 @@ def test_mentions_inside_longer_ones_are_dropped_and_overlaps_stay(spark):
         ("fox den fox", 1, "Fox Den"), ("fox den fox", 2, "Den_Fox"), ("old red fox", 2, "Red_Fox"),
         ("old red fox", 2, "red_fox"), ("red fox red", 1, "Red_Fox"), ("red fox red", 1, "red_fox"), ("red fox red", 3, "Red")]
     assert article_mentions(log, _titles(spark, "_")).isEmpty()
+
+
+def test_words_are_marked_without_moving_a_log_row_for_each(spark, capsys):
+    log = _searches(spark, "Red fox fox", "red  hen", "hen", None, " ")
+    found = match_keywords(log, _titles(spark, "Red_Fox", "Fox"))
+    assert sorted((r["query"], r["keyword"], r["matched"]) for r in found.collect()) == [
+        ("Red fox fox", "fox", True), ("Red fox fox", "fox", True), ("Red fox fox", "red", True),
+        ("hen", "hen", False), ("red  hen", "hen", False), ("red  hen", "red", True)]
+    found.explain("formatted")
+    moved = [x for x in capsys.readouterr().out.split("\n\n") if ") Exchange" in x and "query_time" in x]
+    assert moved and not any("keyword" in x for x in moved)
