@@ -270,11 +270,12 @@ def shareable_rows(log: DataFrame, min_users: int = 10) -> DataFrame:
     """The log without users and times of day, reduced to what at least ``min_users`` users share.
 
     Rows whose query fewer users have are left out; a URL that fewer users clicked
-    becomes null.  Values compare exactly, and repeated rows stay.
+    becomes null.  Values compare exactly, and repeated rows stay.  Log rows stream
+    past the shared values: a sort would hold all rows without a click in one task.
     """
     urls = _shared_values(log, "click_url", min_users).select(F.col("click_url").alias("shared_url"))
-    rows = log.join(_shared_values(log, "query", min_users), "query", "left_semi")
-    return rows.join(urls, F.col("click_url") == F.col("shared_url"), "left").select(
+    rows = log.join(_shared_values(log, "query", min_users).hint("shuffle_hash"), "query", "left_semi")
+    return rows.join(urls.hint("shuffle_hash"), F.col("click_url") == F.col("shared_url"), "left").select(
         "query", date_part("query_time").alias("search_date"), "item_rank", F.col("shared_url").alias("click_url"))
 
 

@@ -181,3 +181,9 @@ def test_words_are_marked_without_moving_a_log_row_for_each(spark, capsys):
     found.explain("formatted")
     moved = [x for x in capsys.readouterr().out.split("\n\n") if ") Exchange" in x and "query_time" in x]
     assert moved and not any("keyword" in x for x in moved)
+
+
+def test_released_rows_are_not_sorted(spark, capsys):
+    shareable_rows(_searches(spark, "a", "b"), min_users=1).explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("ShuffledHashJoin") >= 2 and "SortMergeJoin" not in plan
