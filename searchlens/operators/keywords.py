@@ -102,6 +102,10 @@ def trending_keywords(log: DataFrame, stopwords: DataFrame, k: int = 20) -> Data
             .select("week_start", "rank", "keyword", "occurrences", "prev_occurrences", "increase"))
 
 
+#: Pairs of a query and a user whose keyword pairs are counted by one task.
+ROWS_PER_PARTITION = 100_000
+
+
 def keyword_pair_cooccurrence(log: DataFrame, stopwords: DataFrame) -> DataFrame:
     """How often two distinct non-stop words appear in the same log row.
 
@@ -109,11 +113,14 @@ def keyword_pair_cooccurrence(log: DataFrame, stopwords: DataFrame) -> DataFrame
     is tokenised once and its sorted distinct words turned into ordered pairs
     with array functions.  Pair counts are then summed per user and per pair,
     each step partially aggregated before its shuffle.  The reduced rows are
-    checkpointed, so the log is read once.
+    checkpointed, so the log is read once.  They are dealt over as many partitions
+    as they fill, which bounds the pairs that a task adds up.
     """
     shared_dir(log.sparkSession)
     queried = log.where(F.col("query").isNotNull())
     per_user = queried.groupBy("query", "anon_id").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    parts = max(log.sparkSession.sparkContext.defaultParallelism, -(-per_user.count() // ROWS_PER_PARTITION))
+    per_user = per_user.repartition(parts, "query")
     words = non_stop_keywords(per_user.select("query").distinct(), stopwords, keep=["query"])
     word_sets = (words.groupBy("query")
                  .agg(F.array_sort(F.collect_set("keyword")).alias("w"))

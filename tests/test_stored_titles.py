@@ -187,3 +187,12 @@ def test_released_rows_are_not_sorted(spark, capsys):
     shareable_rows(_searches(spark, "a", "b"), min_users=1).explain("formatted")
     plan = capsys.readouterr().out
     assert plan.count("ShuffledHashJoin") >= 2 and "SortMergeJoin" not in plan
+
+
+def test_more_rows_of_keyword_pairs_give_more_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(keywords, "ROWS_PER_PARTITION", 2)
+    log = _log(spark, [(i, "red fox", None, None, None) for i in range(39)] + [(1, "red hen", None, None, None)])
+    found = keywords.keyword_pair_cooccurrence(log, spark.createDataFrame([("the",)], "word string"))
+    assert sorted(map(tuple, found.collect())) == [("fox", "red", 39, 39), ("hen", "red", 1, 1)]
+    found.explain("formatted")
+    assert re.search(r"hashpartitioning\(query#\w+, 20\)", capsys.readouterr().out)
