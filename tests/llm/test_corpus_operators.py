@@ -11,7 +11,7 @@ from pathlib import Path
 import numpy as np
 
 import corpus_pipeline
-from searchlens.llm import licenses, mixing, topk
+from searchlens.llm import common, components, licenses, mixing, topk
 from searchlens.llm.components import connected_components
 from searchlens.llm.licenses import scan_licenses
 from searchlens.llm.lines import drop_shared_lines
@@ -104,6 +104,18 @@ def test_components_of_chains_stars_and_pairs(spark):
     assert found == {**{i: 100 for i in range(100, 141)}, **{i: 5 for i in [5, *range(10, 40)]}, 8: 8, 9: 8}
 
 
+def test_labels_of_components_are_not_broadcast(spark, monkeypatch, capsys):
+    def cut(df):
+        done = common.cut(df)
+        df.explain()
+        return done
+
+    monkeypatch.setattr(components, "cut", cut)
+    assert connected_components(spark.range(50).selectExpr("id AS a", "id + 1 AS b")).where("component = 0").count() == 51
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_top_k_equals_brute_force(spark):
     draw = np.random.default_rng(5)
     vectors = {i: draw.normal(size=4).round(1).tolist() for i in range(300)}
