@@ -189,6 +189,17 @@ def test_released_rows_are_not_sorted(spark, capsys):
     assert plan.count("ShuffledHashJoin") >= 2 and "SortMergeJoin" not in plan
 
 
+def test_pairs_of_related_searches_are_shuffled_once(spark, capsys):
+    at = datetime(2019, 3, 1, 10)
+    log = _log(spark, [(u, q, at, None, None) for u in (1, 2) for q in ("a", "b")] + [(1, "c", at, None, None)])
+    found = related_searches(log)
+    assert sorted(map(tuple, found.collect())) == [
+        ("a", 1, "b", 2), ("a", 2, "c", 1), ("b", 1, "a", 2), ("b", 2, "c", 1), ("c", 1, "a", 1), ("c", 2, "b", 1)]
+    found.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(anon_id" in plan and not re.search(r"hashpartitioning\(anon_id#\w+, search#\w+, related", plan)
+
+
 def test_more_rows_of_keyword_pairs_give_more_tasks(spark, monkeypatch, capsys):
     monkeypatch.setattr(keywords, "ROWS_PER_PARTITION", 2)
     log = _log(spark, [(i, "red fox", None, None, None) for i in range(39)] + [(1, "red hen", None, None, None)])
