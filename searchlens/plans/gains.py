@@ -28,7 +28,8 @@ class SearchGains:
     """Which searches article titles can answer, kept in step with the titles loaded.
 
     Three tables lie under ``path``: the searches with their words, the titles and the
-    searches they made answerable, the last two by the load that brought them.
+    searches they made answerable, the last two by the load that brought them.  Queries
+    are stored once, with a number that stands for them in the other tables.
     Loads come in ascending order of their number.
     """
 
@@ -37,8 +38,9 @@ class SearchGains:
         words = F.array_distinct(query_words("query", lowercase=True))
         # Equal log rows are one search; each distinct query is judged once for all of its searches.
         (log.select(*LOG_COLUMNS).distinct().groupBy("query").agg(F.count("*").alias("searches"))
-            .withColumn("words", words).where(F.size("words") > 0).write.parquet(f"{path}/searches"))
-        (self.spark.read.parquet(f"{path}/searches").select(F.explode("words").alias("word"), "query", "searches")
+            .withColumn("words", words).where(F.size("words") > 0)
+            .withColumn("query_no", F.monotonically_increasing_id()).write.parquet(f"{path}/searches"))
+        (self.spark.read.parquet(f"{path}/searches").select(F.explode("words").alias("word"), "query_no", "searches")
              .repartitionByRange("word").sortWithinPartitions("word").write.parquet(f"{path}/words"))
 
     def _before(self, table: str, load_no: int, columns: str) -> DataFrame:
@@ -52,15 +54,15 @@ class SearchGains:
         _replace_parts(new.withColumn("load_no", F.lit(load_no)), f"{self.path}/titles", "load_no")
         new = self.spark.read.parquet(f"{self.path}/titles").where(F.col("load_no") == load_no)
         words = new.select(F.explode(title_words("title", lowercase=True)).alias("word")).distinct()
-        touched = self.spark.read.parquet(f"{self.path}/words").join(words, "word", "left_semi").select("query", "searches").distinct()
+        touched = self.spark.read.parquet(f"{self.path}/words").join(words, "word", "left_semi").select("query_no", "searches").distinct()
         if not first:
-            touched = touched.join(self._before("answered", load_no, "query string, searches long"), "query", "left_anti")
+            touched = touched.join(self._before("answered", load_no, "query_no long, searches long"), "query_no", "left_anti")
         _replace_parts(touched.withColumn("load_no", F.lit(load_no)), f"{self.path}/answered", "load_no")
 
     def report(self, load_nos: list[int]) -> DataFrame:
         """What each of the loads brought: new titles, newly answerable searches, and all of these up to it."""
         titles = self.spark.read.schema("title string, load_no int").parquet(f"{self.path}/titles")
-        answered = self.spark.read.schema("query string, searches long, load_no int").parquet(f"{self.path}/answered")
+        answered = self.spark.read.schema("query_no long, searches long, load_no int").parquet(f"{self.path}/answered")
         counted = self.spark.read.parquet(f"{self.path}/searches").agg(F.coalesce(F.sum("searches"), F.lit(0)).alias("counted"))
         loads = self.spark.createDataFrame([(n,) for n in load_nos], "load_no int")
         gains = answered.groupBy(F.col("load_no").alias("by")).agg(F.sum("searches").alias("gain"))

@@ -129,3 +129,5 @@ def test_a_repeated_title_load_changes_no_gain(spark, tmp_path):
     for load_no in (1, 1, 2, 2):
         kept.add([titles("Red_Hen", "Fox"), titles("fox", "fox")][load_no - 1], load_no)
     assert sorted(map(tuple, kept.report([1, 2]).collect())) == [(1, 1, 1, 3, 75.0), (2, 1, 0, 3, 75.0)]
+    # Each query's text is stored once; the other tables hold its number.
+    assert [name for name in ("searches", "words", "answered") if "query" in spark.read.parquet(f"{kept.path}/{name}").columns] == ["searches"]
