@@ -39,6 +39,15 @@ def build_index(content: DataFrame, lowercase: bool = False) -> DataFrame:
     return words.select(posting_id("keyword", "article_id").alias("posting_id"), "keyword", "article_id")
 
 
+def content_by_id(titles: DataFrame) -> DataFrame:
+    """Distinct ``titles`` with their ids, dealt and sorted by id for a stored table.
+
+    Ids follow from the titles after the shuffle, which moves the titles alone.
+    """
+    dealt = titles.select("title").repartitionByRange(article_id("title"))
+    return dealt.select(article_id("title").alias("article_id"), "title").sortWithinPartitions("article_id")
+
+
 def title_word_set(titles: DataFrame, lowercase: bool = False) -> DataFrame:
     """Distinct words over all titles (column ``keyword``)."""
     return titles.select(F.explode(title_words("title", lowercase)).alias("keyword")).distinct()

@@ -39,9 +39,8 @@ p AS (SELECT DISTINCT article_id,
 
 def build_content_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every distinct title an MD5 id and store them as a keyed table."""
-    content = ops.build_content(titles(spark, data_dir))
     path = new_output_path(spark, "content")
-    write_keyed(content, path, ["article_id"])  # distinct titles have distinct ids
+    write_keyed(ops.content_by_id(titles(spark, data_dir).select("title").distinct()), path)  # distinct titles have distinct ids
     return scan_table(spark, path, ["article_id", "title"])
 
 
@@ -155,16 +154,16 @@ def load_title_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The first load is ``titles``; then each ``load_no`` of ``title_loads``
     in order.  Every merge writes a new table version; a version that
-    already exists is never overwritten.
+    already exists is never overwritten.  Rows are merged by title, from which
+    the id follows.
     """
     loads = title_loads(spark, data_dir)
     path = new_output_path(spark, "content")
-    write_keyed(ops.build_content(titles(spark, data_dir)), path, ["article_id"])
+    write_keyed(ops.content_by_id(titles(spark, data_dir).select("title").distinct()), path)
     for load_no in sorted(r["load_no"] for r in loads.select("load_no").distinct().collect()):
-        batch = ops.build_content(loads.where(F.col("load_no") == load_no))
+        batch = loads.where(F.col("load_no") == load_no).select("title")
         next_path = new_output_path(spark, "content")
-        write_keyed(merge_keyed(batch, "article_id", spark.read.parquet(path)), next_path,
-                    ["article_id"])
+        write_keyed(ops.content_by_id(merge_keyed(batch, "title", spark.read.parquet(path).select("title"))), next_path)
         path = next_path
     return spark.read.parquet(path).select("article_id", "title")
 
@@ -206,7 +205,7 @@ def search_stored_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     Gives each requested keyword's articles with their titles and the number of requests.
     """
     content, index = new_output_path(spark, "content"), store_keyword_index(spark, data_dir)
-    write_keyed(ops.build_content(titles(spark, data_dir)), content, ["article_id"])
+    write_keyed(ops.content_by_id(titles(spark, data_dir).select("title").distinct()), content)
     loads = title_loads(spark, data_dir)
     for load_no in sorted(r["load_no"] for r in loads.select("load_no").distinct().collect()):
         add_titles(loads.where(F.col("load_no") == load_no), content, index)

@@ -172,6 +172,19 @@ def test_mentions_inside_longer_ones_are_dropped_and_overlaps_stay(spark):
     assert article_mentions(log, _titles(spark, "_")).isEmpty()
 
 
+def _dealt_by_range(stored, capsys):
+    """The shuffle of ``stored`` in its plan, with the columns that it moves."""
+    stored.explain("formatted")
+    return next(x for x in capsys.readouterr().out.split("\n\n") if "rangepartitioning" in x)
+
+
+def test_stored_titles_get_their_ids_after_the_shuffle(spark, capsys):
+    made = build_content(_titles(spark, "Red_Fox", "Fox_Fox", "Red_Fox"))
+    stored = index.ops.content_by_id(made.select("title"))
+    assert sorted(stored.collect()) == sorted(made.collect())
+    assert "article_id" not in _dealt_by_range(stored, capsys)
+
+
 def test_words_are_marked_without_moving_a_log_row_for_each(spark, capsys):
     log = _searches(spark, "Red fox fox", "red  hen", "hen", None, " ")
     found = match_keywords(log, _titles(spark, "Red_Fox", "Fox"))
