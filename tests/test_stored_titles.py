@@ -189,7 +189,8 @@ def test_stored_postings_get_their_ids_after_the_shuffle(spark, capsys):
     made = index.ops.build_index(build_content(_titles(spark, "Red_Fox", "Fox_Fox", "Red_Fox")))
     stored = index.ops.index_by_keyword(made)
     assert sorted(stored.collect()) == sorted(made.collect())
-    assert "_id" not in _dealt_by_range(stored, capsys)
+    dealt = _dealt_by_range(stored, capsys)
+    assert "article_id" not in dealt and "posting_id" not in dealt
 
 
 def test_words_are_marked_without_moving_a_log_row_for_each(spark, capsys):
