@@ -19,7 +19,7 @@ from searchlens.plans import coverage, index
 from searchlens.plans.ingest import daily_report, ingest_log_files
 from searchlens.session import shared_dir
 from searchlens.sources import keyed
-from searchlens.sources.keyed import missing_rows, write_keyed
+from searchlens.sources.keyed import likely_rows, missing_rows, write_keyed
 from searchlens.sources.rawlog import read_search_log
 from searchlens.sources.tables import SEARCH_LOG_SCHEMA
 
@@ -80,6 +80,35 @@ def test_large_and_small_loads_find_the_same_missing_rows(spark, monkeypatch, tm
     assert missing_rows(rows.limit(0), str(tmp_path / "t"), ["k", "id"]).count() == 0
 
 
+def test_a_large_load_moves_few_stored_rows_besides_those_it_matches(spark, monkeypatch, tmp_path, capsys):
+    stored = spark.range(20000).selectExpr("concat('k', id % 700) AS k", "id")
+    keys = stored.where("id % 100 = 0")
+    likely = {r["id"] for r in likely_rows(stored, keys, 200).collect()}
+    assert likely >= set(range(0, 20000, 100)) and len(likely) < 2000
+    stored.write.parquet(str(tmp_path / "t"))
+    monkeypatch.setattr(keyed, "BROADCAST_BYTES", 10)
+    missing_rows(keys, str(tmp_path / "t"), ["k", "id"]).explain("formatted")
+    assert "BroadcastHashJoin LeftSemi" in capsys.readouterr().out
+
+
+def test_titles_are_found_without_moving_their_ids(spark, capsys):
+    content = build_content(_titles(spark, "Red_Fox", "Fox_Fox", "Hen")).checkpoint()
+    requests = spark.createDataFrame([("Fox",), ("Fox",), ("Hen",), ("hen",), (None,), ("",)], "keyword string")
+    found = index.ops.search_titles(index.ops.build_index(content), content, requests)
+    assert sorted((r["keyword"], r["title"], r["requests"]) for r in found.collect()) == [
+        ("Fox", "Fox_Fox", 2), ("Fox", "Red_Fox", 2), ("Hen", "Hen", 1)]
+    ids = {r["title"]: r["article_id"] for r in content.collect()}
+    assert all(ids[r["title"]] == r["article_id"] for r in found.collect())
+    found.explain("formatted")
+    moved = [x for x in capsys.readouterr().out.split("\n\n") if "Exchange\n" in x and "title#" in x]
+    assert moved and not any("article_id" in x for x in moved)
+
+
+def test_stored_tables_are_written_with_compact_ids(spark, tmp_path):
+    write_keyed(build_content(_titles(spark, *[f"Fox_{i}" for i in range(5000)])).coalesce(1), str(tmp_path / "t"))
+    assert sum(f.stat().st_size for f in (tmp_path / "t").glob("*.parquet")) < 5000 * 32
+
+
 def test_the_raw_log_is_parsed_where_it_is_read(spark, tmp_path, capsys):
     # A log line made up for this test.
     (tmp_path / "a.txt").write_text("AnonID\tQuery\n1\tred fox\t2019-03-01 10:00:00\t2\tu\r\n")
