@@ -257,3 +257,17 @@ def test_more_rows_of_keyword_pairs_give_more_tasks(spark, monkeypatch, capsys):
     assert sorted(map(tuple, found.collect())) == [("fox", "red", 39, 39), ("hen", "red", 1, 1)]
     found.explain("formatted")
     assert re.search(r"hashpartitioning\(query#\w+, 20\)", capsys.readouterr().out)
+
+
+def test_requests_for_an_article_follow_each_other(spark):
+    folded = index.ops.build_index(build_content(_titles(spark, *[f"Red_Fox_{i}" for i in range(20)])), lowercase=True)
+    asked = [(i, "Red" if i < 30 else "fox  red") for i in range(60)] + [(60, "red hen"), (61, " "), (62, None)]
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large tables
+    try:
+        found = index.ops.conjunctive_search(folded, spark.createDataFrame(asked, "request_id long, keyword string")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert len(found) == len(set(found)) == 60 * 20 and {r.request_id for r in found} == set(range(60))
+    changes = sum(a.article_id != b.article_id for a, b in zip(found, found[1:]))
+    assert changes < 2 * 20  # one run of rows for each article and set of words
