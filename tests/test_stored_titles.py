@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 from conftest import duck
+from pyspark.sql import functions as F
 
 from searchlens.operators import keywords
 from searchlens.operators.coverage import match_keywords, spelling_suggestions
@@ -271,3 +272,22 @@ def test_requests_for_an_article_follow_each_other(spark):
     assert len(found) == len(set(found)) == 60 * 20 and {r.request_id for r in found} == set(range(60))
     changes = sum(a.article_id != b.article_id for a, b in zip(found, found[1:]))
     assert changes < 2 * 20  # one run of rows for each article and set of words
+
+
+def test_answers_shuffle_only_compact_postings_of_requested_keywords(spark, tmp_path, capsys):
+    _titles(spark, "Red_Fox", "Red_Fox", "Fox_Fox", "Hen", *[f"Den_{i}" for i in range(500)]).write.parquet(
+        str(tmp_path / "titles.parquet"))
+    asked = [(1, "Fox"), (2, "Fox"), (3, "Hen"), (4, "hen"), (5, None), (6, ""), (7, "Red Fox")]
+    requests = spark.createDataFrame(asked, "request_id long, keyword string")
+    requests.withColumn("requested_at", F.lit(datetime(2019, 3, 1)).cast("timestamp_ntz")).write.parquet(
+        str(tmp_path / "lookup_requests.parquet"))
+    ids = {r["title"]: r["article_id"] for r in build_content(_titles(spark, "Red_Fox", "Fox_Fox", "Hen")).collect()}
+    found = index.answer_lookup_requests(spark, str(tmp_path))
+    assert sorted(map(tuple, found.collect())) == sorted(
+        [(i, "Fox", ids[t]) for i in (1, 2) for t in ("Red_Fox", "Fox_Fox")] + [(3, "Hen", ids["Hen"])])
+    found.explain("formatted")
+    moved = [x for x in capsys.readouterr().out.split("\n\n") if ") Exchange" in x]
+    assert moved and not any("title#" in x or "article_id#" in x for x in moved)
+    postings = index.ops.build_index(build_content(spark.read.parquet(str(tmp_path / "titles.parquet"))))
+    assert index.ops.requested_postings(postings.union(postings), requests).count() < 100  # of 1,004 distinct ones
+    assert index.ops.requested_postings(postings, requests.limit(0)).count() < 1004
