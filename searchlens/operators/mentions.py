link_searches_to_articles: drop runs of words that name no article before the join

Symptom: The join of searches with article names sorted every run of words of every search, and its tasks spilled to disk.
Evidence: At ten times sf0.1, 11.3 million runs were shuffled and sorted and 3.3 million of them named an article; 317 MB were spilled and 809 MB shuffled.
Fix: Each name sets a bit by its hash; the bits (32 MB at most) are broadcast, and runs whose bit is not set are dropped where they are made. The join still decides exactly.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1956 -> 1552 s, shuffle 8.63 -> 5.84 GB, spill 0.29 -> 0.00 GB, read 0.79 -> 0.98 GB, longest task 66 -> 46 s, peak JVM execution memory of a task 1019 -> 403 MB; at 6 GB of input CPU 9447 -> 8743 s, shuffle 51.00 -> 38.60 GB, spill 20.16 -> 2.00 GB, read 4.78 -> 5.89 GB, longest task 85 -> 81 s, peak JVM execution memory of a task 1745 -> 973 MB; with hot keys, at 1 GB of input CPU 1691 -> 1646 s, shuffle 8.63 -> 5.84 GB, spill 0.29 -> 0.00 GB, read 0.79 -> 0.98 GB, longest task 56 -> 43 s, peak JVM execution memory of a task 1120 -> 403 MB.

@@ -1,7 +1,8 @@
 """Articles that searches mention by name, also in the middle of a longer query.
 
 Every run of words of a search that is as long as some title is looked up among the
-titles by an equi-join, so only true mentions leave the join.
+titles by an equi-join, so only true mentions leave the join.  Most runs name no title,
+and nearly all of those are dropped where they are made, before the join shuffles and sorts.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlens.functions.text import article_id, query_words
+from searchlens.sources.keyed import likely_rows
 
 
 def article_mentions(log: DataFrame, titles: DataFrame) -> DataFrame:
@@ -23,16 +25,18 @@ def article_mentions(log: DataFrame, titles: DataFrame) -> DataFrame:
     words = F.array_remove(F.split(F.lower("title"), "[_ ]", -1), "")
     named = titles.select("title", words.alias("words")).where(F.size("words") > 0).select(
         "title", F.array_join("words", " ").alias("name"), F.size("words").alias("n_words"))
-    # One number per title length: as many as the longest title has words, at most.
-    lengths = F.array(*(F.lit(r[0]) for r in named.select("n_words").distinct().collect())).cast("array<int>")
+    # One row per title length: as many as the longest title has words, at most.
+    sizes = named.groupBy("n_words").agg(F.approx_count_distinct("name").alias("names")).collect()
+    lengths = F.array(*(F.lit(r["n_words"]) for r in sizes)).cast("array<int>")
 
     searches = log.select(query_words("query", lowercase=True).alias("words")).where(F.size("words") > 0).distinct()
     run = lambda start, length: F.struct(start.alias("position"), (start + length).alias("stop"), F.array_join(
         F.slice("words", start, length), " ").alias("name"))
     runs = F.flatten(F.transform(F.filter(lengths, lambda n: n <= F.size("words")), lambda n: F.transform(
         F.sequence(F.lit(1), F.size("words") - n + 1), lambda start: run(start, n))))
-    mentions = (searches.select(F.array_join("words", " ").alias("search"), F.explode(runs).alias("run"))
-                .select("search", "run.*").join(named.select("name").distinct(), "name"))
+    found = searches.select(F.array_join("words", " ").alias("search"), F.explode(runs).alias("run")).select("search", "run.*")
+    likely = likely_rows(found, named.select("name"), max(sum(r["names"] for r in sizes), 1))
+    mentions = likely.join(named.select("name").distinct(), "name")
 
     # In this order, whatever holds a mention comes before it and reaches at least as far.
     before = Window.partitionBy("search").orderBy("position", F.desc("stop")).rowsBetween(Window.unboundedPreceding, -1)

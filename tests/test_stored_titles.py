@@ -202,6 +202,21 @@ def test_mentions_inside_longer_ones_are_dropped_and_overlaps_stay(spark):
     assert article_mentions(log, _titles(spark, "_")).isEmpty()
 
 
+def test_words_that_name_no_article_are_dropped_before_the_shuffle(spark, capsys):
+    log = _searches(spark, "old red fox", "old red fox", "Red  Fox", "hen", None, "", " ")
+    found = article_mentions(log, _titles(spark, "Red_Fox", "Red_Fox", "_", "Owl"))
+    assert sorted((r.search, r.position, r.title) for r in found.collect()) == [("old red fox", 2, "Red_Fox"), ("red fox", 1, "Red_Fox")]
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large tables
+    try:
+        found.select("*").explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    plan = capsys.readouterr().out
+    # The plan lists a step's inputs below it: the runs of words are picked, then dealt by name.
+    assert re.search(r"Exchange hashpartitioning\(name#.*\n.*Project.*\n.*BroadcastHashJoin .*LeftSemi", plan)
+
+
 def _dealt_by_range(stored, capsys):
     """The shuffle of ``stored`` in its plan, with the columns that it moves."""
     stored.explain("formatted")
