@@ -158,16 +158,19 @@ def related_searches(log: DataFrame, k: int = 5, gap_minutes: int = 30) -> DataF
 
     Searches are compared in lower case with single spaces.  A user counts once for
     each pair, so the pairs of a user's sessions are made distinct before they are counted.
-    Both happen where the rows of a pair meet, so that they are shuffled once.
+    Both happen where the rows of a pair meet, so that they are shuffled once.  Pairs are made
+    where the searches of a session are brought together, with no join of the sessions with themselves.
     """
     search = normalised_query("query")
     times = (log.where(F.col("query_time").isNotNull()).groupBy("anon_id", "query_time")
                 .agg(F.collect_set(F.when(search != "", search)).alias("searches")))
     held = (assign_sessions(times, gap_minutes=gap_minutes)
-            .select("anon_id", "session_start", F.explode("searches").alias("search")).distinct())
-    first, second = held, held.withColumnRenamed("search", "related")
-    pairs = (first.join(second, ["anon_id", "session_start"]).where(F.col("search") < F.col("related"))
-             .select("anon_id", "search", "related").repartition("search", "related").distinct().groupBy("search", "related").agg(F.count("*").alias("users")))
+            .select("anon_id", "session_start", F.explode("searches").alias("search"))
+            .groupBy("anon_id", "session_start").agg(F.collect_set("search").alias("searches")))
+    later = F.filter("searches", lambda other: other > F.col("search"))
+    pairs = (held.select("anon_id", "searches", F.explode("searches").alias("search"))
+             .select("anon_id", "search", F.explode(later).alias("related"))
+             .repartition("search", "related").distinct().groupBy("search", "related").agg(F.count("*").alias("users")))
     both = pairs.select(F.explode(F.array(F.struct("search", "related"), F.struct(
         F.col("related").alias("search"), F.col("search").alias("related")))).alias("pair"), "users")
     best = Window.partitionBy("search").orderBy(F.desc("users"), "related")

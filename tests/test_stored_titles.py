@@ -266,6 +266,16 @@ def test_pairs_of_related_searches_are_shuffled_once(spark, capsys):
     assert "hashpartitioning(anon_id" in plan and not re.search(r"hashpartitioning\(anon_id#\w+, search#\w+, related", plan)
 
 
+def test_searches_of_a_session_are_brought_together_once(spark, capsys):
+    first, again = datetime(2019, 3, 1, 10), datetime(2019, 3, 2, 10)
+    log = _log(spark, [(1, q, at, None, None) for at in (first, again) for q in ("a", "B", " b ", "a", None, " ")]
+               + [(2, "a", first, None, None), (2, "b", None, None, None), (2, None, again, None, None), (3, "a", again, 1, "u")])
+    found = related_searches(log)
+    assert sorted(map(tuple, found.collect())) == [("a", 1, "b", 1), ("b", 1, "a", 1)]
+    found.select("*").explain()
+    assert len(re.findall(r"Exchange hashpartitioning\(anon_id#\w+, session_start#", capsys.readouterr().out)) == 1
+
+
 def test_more_rows_of_keyword_pairs_give_more_tasks(spark, monkeypatch, capsys):
     monkeypatch.setattr(keywords, "ROWS_PER_PARTITION", 2)
     log = _log(spark, [(i, "red fox", None, None, None) for i in range(39)] + [(1, "red hen", None, None, None)])
