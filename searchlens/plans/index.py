search_stored_titles: add loads without reading the stored index again

Symptom: Every load of titles read the whole stored index, and worked out its articles twice.
Evidence: At ten times sf0.1 the job read 29.4 million rows, about 13 million of them from the index for three loads, in a plan of 43 exchanges.
Fix: The job writes both tables itself and sees every load end, so only articles new to the content table lack postings. Those articles are kept when they are added, and their postings are appended without a search. Other callers of add_titles still search the index, which completes a load that stopped half-way.
Effect: at 1 GB of input CPU 1261 -> 991 s, shuffle 4.68 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 2.80 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6265 -> 4226 s, shuffle 26.20 -> 23.38 GB, spill 0.00 -> 0.00 GB, read 29.50 -> 15.93 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1298 -> 990 s, shuffle 4.65 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 2.80 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -16,7 +16,7 @@ from searchlens.operators.keywords import keyword_counts, rank_top, top_keywords
 from searchlens.operators.ranking import ranked_title_search as best_titles
 from searchlens.plans.common import store
 from searchlens.session import new_output_path, shared_dir
-from searchlens.sources.keyed import append_missing, merge_keyed, scan_table, write_keyed
+from searchlens.sources.keyed import append_missing, append_rows, merge_keyed, scan_table, write_keyed
 from searchlens.sources.tables import (
     lookup_requests,
     ranked_keywords,
@@ -220,16 +220,24 @@ def search_stored_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     write_keyed(postings.select("keyword", "article_id"), index)
     loads = title_loads(spark, data_dir)
     for load_no in sorted(r["load_no"] for r in loads.select("load_no").distinct().collect()):
-        add_titles(loads.where(F.col("load_no") == load_no), content, index)
+        add_titles(loads.where(F.col("load_no") == load_no), content, index, in_step=True)
     return ops.search_titles(scan_table(spark, index), scan_table(spark, content), lookup_requests(spark, data_dir))
 
 
-def add_titles(load: DataFrame, content_path: str, index_path: str) -> None:
-    """Add a load of titles to a stored content table and its index; titles they hold change nothing."""
-    articles = ops.build_content(load)
-    append_missing(articles, content_path, ["article_id"])
+def add_titles(load: DataFrame, content_path: str, index_path: str, in_step: bool = False) -> None:
+    """Add a load of titles to a stored content table and its index; titles they hold change nothing.
+
+    An earlier load that stopped half-way may have left articles without postings, so the index is
+    searched for those of the whole load.  A caller that wrote both tables itself and saw every load
+    end knows them to be ``in_step``: then only new articles lack postings, and the index is not read.
+    """
+    articles, key = ops.build_content(load), ["keyword", "article_id"]
+    new = append_missing(articles, content_path, ["article_id"])
     stored_columns = scan_table(load.sparkSession, index_path).columns  # with or without posting ids
-    append_missing(ops.build_index(articles).select(*stored_columns), index_path, ["keyword", "article_id"])
+    if in_step:
+        append_rows(ops.build_index(new).select(*stored_columns), index_path, key)
+    else:
+        append_missing(ops.build_index(articles).select(*stored_columns), index_path, key)
 
 
 SEARCH_STORED_TITLES_SQL = """

@@ -57,6 +57,29 @@ def test_titles_added_again_write_nothing_new(spark, tmp_path):
         assert sorted(r["keyword"] for r in spark.read.parquet(postings).collect()) == ["Fox", "Hen", "Red", "Red"]
 
 
+def test_loads_into_tables_in_step_do_not_read_the_index(spark, sf0001, tmp_path, monkeypatch):
+    content, postings, searched = str(tmp_path / "content"), str(tmp_path / "index"), []
+    find = keyed.missing_rows
+    monkeypatch.setattr(keyed, "missing_rows", lambda rows, path, key: searched.append(key) or find(rows, path, key))
+    first = build_content(_titles(spark, "Red_Fox"))
+    write_keyed(first, content)
+    write_keyed(index.ops.build_index(first).select("keyword", "article_id"), postings)
+    for titles in [["Red_Fox", "Red_Hen", "Red_Hen", "_", "Owl_Owl"]] * 2 + [["Red_Fox"]]:
+        index.add_titles(_titles(spark, *titles), content, postings, in_step=True)
+        assert sorted(r["title"] for r in spark.read.parquet(content).collect()) == ["Owl_Owl", "Red_Fox", "Red_Hen", "_"]
+        assert sorted(r["keyword"] for r in spark.read.parquet(postings).collect()) == ["Fox", "Hen", "Owl", "Red", "Red"]
+    index.search_stored_titles(spark, sf0001)
+    assert len(searched) > 3 and all(key == ["article_id"] for key in searched)
+
+
+def test_a_load_that_stopped_between_the_tables_is_completed(spark, tmp_path):
+    content, postings = str(tmp_path / "content"), str(tmp_path / "index")
+    write_keyed(build_content(_titles(spark, "Red_Fox", "Hen")), content)
+    write_keyed(index.ops.build_index(build_content(_titles(spark, "Red_Fox"))), postings)
+    index.add_titles(_titles(spark, "Hen"), content, postings)
+    assert sorted(r["keyword"] for r in spark.read.parquet(postings).collect()) == ["Fox", "Hen", "Red"]
+
+
 def test_a_small_load_moves_only_the_stored_rows_it_matches(spark, sf001, capsys):
     path, key = index.store_keyword_index(spark, sf001), ["keyword", "article_id"]
     stored = spark.read.parquet(path)
